@@ -10,10 +10,12 @@ from collections.abc import Callable
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+from sluice.tables import ship_package
+
 
 def map_values(
     c: Column,
@@ -26,6 +28,10 @@ def map_values(
     A value for which ``fn`` raises becomes null, so one bad value cannot fail a job.
     """
 
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
     def safe(value: Any) -> Any:
         if skip_nulls and (value is None or (isinstance(value, float) and pd.isna(value))):
             return None

@@ -514,3 +514,44 @@ stay_lengths_job = _report_job(stay_lengths)
 order_row_index_job = _report_job(order_row_index)
 approx_pax_quantiles_job = _report_job(approx_pax_quantiles)
 approx_top_flight_codes_job = _report_job(approx_top_flight_codes)
+
+
+# ---------------------------------------------------------------------------------------
+# Caller-supplied logic over the order fields.
+
+
+def title_case(value: str) -> str:
+    """An example caller function: trimmed, title-cased country name."""
+    return value.strip().title()
+
+
+def map_country_names(lines: DataFrame, fn: Callable[[str], str] = title_case) -> DataFrame:
+    """Per usable line: the raw country name and ``fn`` applied to it (a pandas UDF)."""
+    from sluice.functions.udf import map_values
+
+    fields = read_delimited(lines)
+    raw = _c("country_name")
+    return fields.select("line_id", raw.alias("raw"), map_values(raw, fn).alias("mapped"))
+
+
+def source_channel_rules(c: Column) -> list[tuple[Column, str]]:
+    """An example caller rule list for the acquisition source field, first match wins."""
+    lowered = F.lower(c)
+    return [
+        (lowered.contains("google") | lowered.contains("bing") | lowered.contains("search"), "search"),
+        (lowered.contains("newsletter") | lowered.contains("mail"), "email"),
+        (lowered.contains("ref"), "referral"),
+        (lowered.contains("social") | lowered.contains("facebook"), "social"),
+        (c == "(direct)", "direct"),
+    ]
+
+
+def classify_sources(lines: DataFrame, rules=source_channel_rules, default: str = "other") -> DataFrame:
+    """Code the acquisition source by caller rules: one row per distinct raw value."""
+    from sluice.functions.rules import classify
+
+    return _profile(lines, "acquisition_source", {"code": lambda c: classify(rules(c), default)})
+
+
+map_values_job = _profile_job(map_country_names)
+classify_rules_job = _profile_job(classify_sources)

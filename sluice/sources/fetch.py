@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from sluice.tables import ship_package
+
 ALLOWED_SCHEMES = ("http", "https", "file")
 
 
@@ -93,6 +95,7 @@ def fetch_urls(
 ) -> DataFrame:
     """One row per target: ``keep`` columns, ``url``, ``status``, ``body``, ``error``,
     ``fetched_at``."""
+    ship_package(targets.sparkSession)
     fetch = fetcher or http_fetcher()
     keep = tuple(k for k in keep if k != url_col)
     schema = StructType([*(targets.schema[k] for k in keep), StructField("url", StringType(), True), *FETCH_SCHEMA_FIELDS])

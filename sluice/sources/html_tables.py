@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from sluice.tables import ship_package
+
 # The HTML standard clamps colspan to 1..1000.
 MAX_COLSPAN = 1000
 
@@ -136,6 +138,7 @@ def _output_schema(pages: DataFrame, keep: Sequence[str]) -> StructType:
 def extract_html_tables(pages: DataFrame, html_col: str = "html", keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """One row per body row of every table of every page: ``keep`` columns, ``table_idx``,
     ``row_pos``, ``header`` and ``cells``. Pages without tables give no rows."""
+    ship_package(pages.sparkSession)
     keep = list(keep)
     schema = _output_schema(pages, keep)
     columns = [f.name for f in schema.fields]

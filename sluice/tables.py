@@ -40,3 +40,39 @@ def staging_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark application.
+
+    Operators that run Python inside tasks (HTML parsing, URL fetching, caller
+    functions) need the package on every executor; this zips it and adds it with
+    ``addPyFile``, the same mechanism as ``spark-submit --py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="sluice-pkg-"), "sluice"),
+        "zip",
+        root_dir=parent,
+        base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def stream_path(source: str) -> str:
+    """A path for a file stream source: folders as they are; a single local file as a
+    glob matching exactly that file (file streams watch folders or globs)."""
+    if os.path.isfile(source) and source:
+        return source[:-1] + "[" + source[-1] + "]"
+    return source
