@@ -89,10 +89,13 @@ def bookings_by_departure_date(messages: DataFrame) -> DataFrame:
     )
 
 
-def feed_stream(spark: SparkSession, source: str) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The packed feed as a stream of Parquet files (schema taken from the source)."""
     schema = spark.read.parquet(source).schema
-    return spark.readStream.schema(schema).parquet(stream_path(source))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(source))
 
 
 def start_clean_feed(

@@ -19,9 +19,12 @@ from sluice.sources.responses import UNUSABLE, decode_user_records, with_outcome
 from sluice.tables import staging_path, stream_path
 
 
-def response_stream(spark: SparkSession, source: str) -> DataFrame:
+def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     schema = spark.read.parquet(source).schema
-    return spark.readStream.schema(schema).parquet(stream_path(source))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(source))
 
 
 def start_provider_counts(responses: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
