@@ -1,7 +1,8 @@
 """Mixed-format date, time and integer parsing as native column expressions.
 
-Every pattern is checked by shape first and by calendar second, so a value either
-becomes a canonical string or null; nothing here can fail a job.
+Every pattern is checked by shape first and by calendar second (month range and days
+in the month, by integer arithmetic rather than a formatter), so a value either becomes
+a canonical string or null; nothing here can fail a job.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 
 @dataclass(frozen=True)
 class DatePattern:
-    """A date shape: a full-match regex and the group numbers of year, month and day.
+    """A date shape: a full-match regex and the positions (1-based) of year, month and
+    day among the text's runs of digits and letters.
 
-    ``century`` is prefixed to a two-digit year; ``month_names`` makes the month group
-    an English abbreviation instead of a number.
+    ``century`` is prefixed to a two-digit year; ``month_names`` makes the month an
+    English abbreviation instead of a number; ``compact`` reads an 8-digit run as
+    year, month and day.
     """
 
     name: str
@@ -33,14 +36,16 @@ class DatePattern:
     day: int
     century: str = ""
     month_names: bool = False
+    compact: bool = False
 
 
 _MON = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
+_TOKEN = r"[0-9]+|[A-Za-z]+"
 
 # Tried in this order; the first that reads the text as a real calendar date wins.
 DEFAULT_DATE_PATTERNS: tuple[DatePattern, ...] = (
     DatePattern("Y-M-D", r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z", 1, 2, 3),
-    DatePattern("YYYYMMDD", r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", 1, 2, 3),
+    DatePattern("YYYYMMDD", r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", 1, 1, 1, compact=True),
     DatePattern("Y/M/D", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z", 1, 2, 3),
     DatePattern("M/D/Y", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 3, 1, 2),
     DatePattern("D/M/Y", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 3, 2, 1),
@@ -53,20 +58,37 @@ DEFAULT_DATE_PATTERNS: tuple[DatePattern, ...] = (
 def _month_number(name: Column) -> Column:
     expr = None
     for i, abbreviation in enumerate(MONTH_ABBREVIATIONS, start=1):
-        value = F.lit(f"{i:02d}")
-        expr = F.when(name == abbreviation, value) if expr is None else expr.when(name == abbreviation, value)
+        expr = F.when(name == abbreviation, F.lit(i)) if expr is None else expr.when(name == abbreviation, F.lit(i))
     return expr
 
 
-def _candidate(text: Column, p: DatePattern) -> Column:
-    def group(i: int) -> Column:
-        return F.regexp_extract(text, p.regex, i)
+def days_in_month(year: Column, month: Column) -> Column:
+    """Days of a month in the proleptic Gregorian calendar (integer arithmetic only)."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
 
-    year = F.concat(F.lit(p.century), group(p.year)) if p.century else group(p.year)
-    month = _month_number(group(p.month)) if p.month_names else F.lpad(group(p.month), 2, "0")
-    canonical = F.concat_ws("-", year, month, F.lpad(group(p.day), 2, "0"))
-    real = F.try_to_date(canonical, "yyyy-MM-dd").isNotNull()
-    return F.when(text.rlike(p.regex) & real, canonical)
+
+def _candidate(text: Column, tokens: Column, p: DatePattern) -> Column:
+    """``yyyy-MM-dd`` when the text has the pattern's shape and its parts form a real
+    calendar date, else null."""
+
+    def part(i: int) -> Column:
+        return F.get(tokens, i - 1)
+
+    if p.compact:
+        whole = F.get(tokens, 0)
+        year, month, day = (F.substring(whole, start, size) for start, size in ((1, 4), (5, 2), (7, 2)))
+    else:
+        year, month, day = part(p.year), part(p.month), part(p.day)
+    year = F.concat(F.lit(p.century), year).try_cast("int")
+    month = _month_number(month) if p.month_names else month.try_cast("int")
+    day = day.try_cast("int")
+    real = (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
+    return F.when(text.rlike(p.regex), F.when(real, F.format_string("%04d-%02d-%02d", year, month, day)))
 
 
 def date_text(c: Column) -> Column:
@@ -75,8 +97,17 @@ def date_text(c: Column) -> Column:
 
 
 def parse_date_text(text: Column, patterns: Sequence[DatePattern] = DEFAULT_DATE_PATTERNS) -> Column:
-    """Canonical ``yyyy-MM-dd`` from already prepared text (see ``date_text``)."""
-    return F.coalesce(*[_candidate(text, p) for p in patterns])
+    """Canonical ``yyyy-MM-dd`` from already prepared text (see ``date_text``).
+
+    The text's runs of digits and letters are extracted once and bound, with the text,
+    through a one-element ``transform``; the patterns are then tried in order and read
+    their parts from the bound runs instead of re-running a regular expression for
+    every reference.
+    """
+    bound = F.struct(text.alias("text"), F.regexp_extract_all(text, F.lit(_TOKEN), 0).alias("tokens"))
+    return F.transform(
+        F.array(bound), lambda b: F.coalesce(*[_candidate(b["text"], b["tokens"], p) for p in patterns])
+    )[0]
 
 
 def normalize_date(c: Column, patterns: Sequence[DatePattern] = DEFAULT_DATE_PATTERNS) -> Column:

@@ -36,6 +36,7 @@ from sluice.sources.delimited import (
     ORDER_LAYOUT,
     ORDER_WIDTH,
     PADDED,
+    field_count,
     field_name,
     is_blank,
     line_verdicts,
@@ -250,11 +251,10 @@ def null_token_counts(lines: DataFrame) -> DataFrame:
 
 def order_lines_per_file(lines: DataFrame) -> DataFrame:
     """Per export file: lines by verdict, and the rows that reach the cleaned output."""
-    split = lines.select("source_file", F.col("line").alias("_line"), split_fields(F.col("line")).alias("_f"))
-    n = F.size("_f").cast("int")
-    v = verdict(F.col("_line"), n)
-    route = null_tokens(F.get(F.col("_f"), _POS["destination_route"]))
-    tagged = split.select("source_file", v.alias("v"), route.isNotNull().alias("has_route"))
+    line = F.col("line")
+    v = verdict(line, field_count(line))
+    route = null_tokens(F.get(split_fields(line), _POS["destination_route"]))
+    tagged = lines.select("source_file", v.alias("v"), route.isNotNull().alias("has_route"))
 
     def count_if(cond: Column) -> Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
@@ -319,25 +319,30 @@ def top_flight_codes(cleaned: DataFrame, n: int = 10) -> DataFrame:
     return top_n(cleaned.where(F.col("flight_code").isNotNull()), "flight_code", n, "bookings")
 
 
+# The two reports below count with null-skipping aggregates and drop empty groups
+# afterwards, rather than filtering rows on a cleaned column: a filter on a cleaned
+# column would be pushed below the cleaning projection and run the rule twice.
+
+
 def departure_hour_counts(cleaned: DataFrame) -> DataFrame:
-    timed = cleaned.where(F.col("departure_time").isNotNull())
     hour = F.substring("departure_time", 1, 2).cast("int")
-    return timed.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("bookings"))
+    counts = cleaned.groupBy(hour.alias("hour")).agg(F.count("departure_time").alias("bookings"))
+    return counts.where(F.col("bookings") > 0)
 
 
 def stay_lengths(cleaned: DataFrame) -> DataFrame:
-    trips = cleaned.where(F.col("departure_date").isNotNull() & F.col("return_date").isNotNull())
     days = F.datediff(F.to_date("return_date"), F.to_date("departure_date"))
-    return (
-        trips.select("ticket_type", days.alias("days"))
+    agg = (
+        cleaned.select("ticket_type", days.alias("days"))
         .groupBy("ticket_type")
         .agg(
-            F.count(F.lit(1)).alias("trips"),
+            F.count("days").alias("trips"),
             F.min("days").cast("int").alias("min_days"),
             F.max("days").cast("int").alias("max_days"),
             F.avg("days").cast("double").alias("avg_days"),
         )
     )
+    return agg.where(F.col("trips") > 0)
 
 
 # Cleaned column and the positional field it is computed from.

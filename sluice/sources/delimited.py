@@ -1,9 +1,10 @@
 """Headerless tab-separated exports read line by line with a declared positional layout.
 
-A line is split by one regular expression inside the JVM, so the scan stays a single
-narrow, code-generated stage and files stay splittable (a record is one line). A field
-that begins with a double quote runs to its closing quote: tabs inside it do not split,
-the enclosing quotes are removed and a doubled quote stands for one.
+A line is split inside the JVM (a plain one-character split, or a quote-aware regular
+expression for lines holding a double quote), so the scan stays a narrow stage and
+files stay splittable: a record is one line. A field that begins with a double quote
+runs to its closing quote: tabs inside it do not split, the enclosing quotes are
+removed and a doubled quote stands for one.
 
 Line verdicts:
 
@@ -50,22 +51,40 @@ BLANK, DROPPED, PADDED, KEPT = "blank", "dropped", "padded", "kept"
 _QUOTED = r'"(?:[^"]|"")*"'
 
 
+def _escaped(sep: str) -> str:
+    if len(sep) != 1:
+        raise ValueError("the separator is one character")
+    return "\\t" if sep == "\t" else "\\" + sep if sep in r"\.^$|?*+()[]{}" else sep
+
+
 def _field_regex(sep: str) -> str:
-    s = "\\t" if sep == "\t" else "\\" + sep if sep in r"\.^$|?*+()[]{}" else sep
+    s = _escaped(sep)
     return f"{s}({_QUOTED}(?={s}|\\z)|[^{s}]*)"
 
 
 def split_fields(line: Column, sep: str = "\t") -> Column:
-    """The fields of a line as ARRAY<STRING>, quote-aware, enclosing quotes removed."""
-    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_regex(sep)), 1)
+    """The fields of a line as ARRAY<STRING>, quote-aware, enclosing quotes removed.
+
+    Lines without a double quote take the plain single-character split; only lines
+    holding a quote pay for the quote-aware regular expression.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_regex(sep)), 1)
     unquoted = F.transform(
-        raw,
+        quoted,
         lambda x: F.when(
             x.rlike(f"^{_QUOTED}\\z"),
             F.replace(F.substring(x, 2, F.length(x) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(x),
     )
-    return F.when(line.contains('"'), unquoted).otherwise(raw)
+    plain = F.split(line, _escaped(sep), -1)
+    return F.when(line.contains('"'), unquoted).otherwise(plain)
+
+
+def field_count(line: Column, sep: str = "\t") -> Column:
+    """Number of fields of a line (quote-aware), as INT, without building the fields for
+    lines that hold no double quote."""
+    plain = F.length(line) - F.length(F.replace(line, F.lit(sep), F.lit(""))) + 1
+    return F.when(line.contains('"'), F.size(split_fields(line, sep))).otherwise(plain).cast("int")
 
 
 def is_blank(line: Column) -> Column:
@@ -86,9 +105,8 @@ def line_verdicts(
     lines: DataFrame, width: int = ORDER_WIDTH, line_col: str = "line", keep: Sequence[str] = ("line_id",)
 ) -> DataFrame:
     """One row per line: ``keep`` columns, ``n_fields`` and ``verdict``."""
-    split = lines.select(*keep, F.col(line_col).alias("_line"), split_fields(F.col(line_col)).alias("_fields"))
-    n = F.size("_fields").cast("int")
-    return split.select(*keep, n.alias("n_fields"), verdict(F.col("_line"), n, width).alias("verdict"))
+    counted = lines.select(*keep, F.col(line_col).alias("_line"), field_count(F.col(line_col)).alias("n_fields"))
+    return counted.select(*keep, "n_fields", verdict(F.col("_line"), F.col("n_fields"), width).alias("verdict"))
 
 
 def field_name(i: int) -> str:
@@ -109,9 +127,10 @@ def read_delimited(
     equal to a null marker read as null. Other text is kept exactly, untrimmed.
     """
     tokens = list(tokens)
-    split = lines.select(*keep, F.col(line_col).alias("_line"), split_fields(F.col(line_col), sep).alias("_f"))
-    usable = split.where(~is_blank(F.col("_line")) & (F.size("_f") <= width))
-    return usable.select(
+    line = F.col(line_col)
+    usable = lines.where(~is_blank(line) & (field_count(line, sep) <= width))
+    split = usable.select(*keep, split_fields(line, sep).alias("_f"))
+    return split.select(
         *keep, *[null_tokens(F.get(F.col("_f"), i), tokens).alias(field_name(i)) for i in range(width)]
     )
 

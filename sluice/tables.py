@@ -9,9 +9,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
+
+    With ``spread``, an input that yields fewer scan partitions than the cluster's
+    default parallelism (a small file with one row group, say) is redistributed
+    round-robin so the CPU-heavy parsing that follows uses every core. A large table
+    already has more splits than cores and is read as it is.
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

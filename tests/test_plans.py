@@ -14,11 +14,21 @@ def plan_text(df) -> str:
 
 
 def test_clean_orders_has_no_shuffle_and_no_python(spark, small):
-    plan = plan_text(orders.clean_orders_job(spark, small))
+    lines = spark.read.parquet(os.path.join(small, "order_lines.parquet")).select("line_id", "line")
+    plan = plan_text(orders.clean_orders(lines))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_small_inputs_are_spread_and_large_ones_are_not(spark, small):
+    from sluice.tables import read_table
+
+    spread = read_table(spark, small, "order_lines")
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert "RoundRobinPartitioning" in plan_text(spread)
+    assert "Exchange" not in plan_text(read_table(spark, small, "order_lines", spread=False))
+
+
 def test_user_reports_stay_in_the_jvm(spark, small):
     for job in (users.provider_counts_job, users.profile_export_job, users.classify_responses_job):
         plan = plan_text(job(spark, small))
