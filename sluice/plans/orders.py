@@ -345,6 +345,29 @@ def stay_lengths(cleaned: DataFrame) -> DataFrame:
     return agg.where(F.col("trips") > 0)
 
 
+def order_volume_by_departure_month(cleaned: DataFrame) -> DataFrame:
+    """Bookings, passengers and distinct flight codes per departure month (yyyy-MM) and
+    ticket type code; a null month or type forms its own group."""
+    month = F.substring("departure_date", 1, 7)
+    return cleaned.groupBy(month.alias("month"), "ticket_type").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        _sum_or_null("no_pax").alias("passengers"),
+        F.countDistinct("flight_code").alias("flight_codes"),
+    )
+
+
+def airport_pair_counts(cleaned: DataFrame) -> DataFrame:
+    """Bookings per (departure airport, arrival airport) as written, with the return
+    tickets among them and their share of the bookings whose type is known."""
+    agg = cleaned.groupBy("departure_loc_code", "origin_loc_code").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum(F.when(F.col("ticket_type") == 3, 1).otherwise(0)).cast("bigint").alias("return_bookings"),
+        F.count("ticket_type").alias("_typed"),
+    )
+    share = F.when(F.col("_typed") > 0, F.col("return_bookings") / F.col("_typed")).cast("double")
+    return agg.select("departure_loc_code", "origin_loc_code", "bookings", "return_bookings", share.alias("return_share"))
+
+
 # Cleaned column and the positional field it is computed from.
 RULE_COLUMNS = {
     "departure_date": 0,
@@ -519,6 +542,8 @@ stay_lengths_job = _report_job(stay_lengths)
 order_row_index_job = _report_job(order_row_index)
 approx_pax_quantiles_job = _report_job(approx_pax_quantiles)
 approx_top_flight_codes_job = _report_job(approx_top_flight_codes)
+order_volume_by_departure_month_job = _report_job(order_volume_by_departure_month)
+airport_pair_counts_job = _report_job(airport_pair_counts)
 
 
 # ---------------------------------------------------------------------------------------

@@ -338,6 +338,17 @@ SELECT country_code, n, vals[CAST(ceil(0.5 * n) AS BIGINT)] AS p50, vals[CAST(ce
 FROM (SELECT country_code, count(*)::BIGINT AS n, list_sort(list(no_pax)) AS vals FROM clean
       WHERE no_pax IS NOT NULL GROUP BY country_code)"""
 
+ORDER_VOLUME_BY_DEPARTURE_MONTH_SQL = _BASE + """
+SELECT substr(departure_date, 1, 7) AS month, ticket_type, count(*)::BIGINT AS bookings,
+  sum(no_pax)::BIGINT AS passengers, count(DISTINCT flight_code)::BIGINT AS flight_codes
+FROM clean GROUP BY 1, 2"""
+
+AIRPORT_PAIR_COUNTS_SQL = _BASE + """
+SELECT departure_loc_code, origin_loc_code, count(*)::BIGINT AS bookings,
+  count(*) FILTER (WHERE ticket_type = 3)::BIGINT AS return_bookings,
+  CASE WHEN count(ticket_type) > 0 THEN (count(*) FILTER (WHERE ticket_type = 3))::DOUBLE / count(ticket_type) END AS return_share
+FROM clean GROUP BY departure_loc_code, origin_loc_code"""
+
 ORDER_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_orders_drop_bad_types": CLEAN_ORDERS_DROP_BAD_TYPES_SQL,
@@ -372,4 +383,6 @@ ORDER_SQL = {
     "stay_lengths": STAY_LENGTHS_SQL,
     "order_row_index": ORDER_ROW_INDEX_SQL,
     "approx_pax_quantiles": APPROX_PAX_QUANTILES_SQL,
+    "order_volume_by_departure_month": ORDER_VOLUME_BY_DEPARTURE_MONTH_SQL,
+    "airport_pair_counts": AIRPORT_PAIR_COUNTS_SQL,
 }
