@@ -441,11 +441,11 @@ def approx_top_flight_codes(
     """
     if k * share < 1:
         raise ValueError("k must be at least 1 / share")
+    # The sketch counts a null code as one item; it is dropped after the single pass.
     sketch = F.call_function("approx_top_k", F.col("flight_code"), F.lit(k), F.lit(max_items_tracked))
-    agg = cleaned.where(F.col("flight_code").isNotNull()).agg(sketch.alias("_top"))
-    total = cleaned.select(F.count(F.lit(1))).scalar()
-    items = agg.select(F.inline("_top"))
-    return items.where(F.col("count") >= F.lit(0.75 * share) * total).select(
+    agg = cleaned.agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_top"))
+    items = agg.select("_n", F.inline("_top"))
+    return items.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(0.75 * share) * F.col("_n"))).select(
         F.col("item").alias("flight_code"), F.col("count").cast("bigint").alias("bookings_estimate")
     )
 

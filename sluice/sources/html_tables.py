@@ -108,16 +108,33 @@ class TableParser(HTMLParser):
         return self.tables
 
 
-def parse_tables(html: str) -> list[tuple[list[str | None] | None, list[list[str | None]]]]:
-    """``(header, body_rows)`` per table of a document."""
+HEADER_TH, HEADER_FIRST_ROW = "th", "first_row"
+
+
+def parse_tables(html: str, header_rule: str = HEADER_TH) -> list[tuple[list[str | None] | None, list[list[str | None]]]]:
+    """``(header, body_rows)`` per table of a document.
+
+    With ``header_rule="th"`` the header is the first row when it is made of ``th``
+    cells (else null) and body rows are all rows holding a ``td`` cell. With
+    ``"first_row"`` the first row is the header whatever its cells, and body rows are
+    the later rows holding a ``td`` cell.
+    """
+    if header_rule not in (HEADER_TH, HEADER_FIRST_ROW):
+        raise ValueError(f"unknown header rule {header_rule!r}")
     parser = TableParser()
     parser.feed(html)
     out = []
     for table in parser.finish():
+        rows = table.rows
         header = None
-        if table.rows and table.rows[0] and all(kind == "th" for kind, _ in table.rows[0]):
-            header = [text for _, text in table.rows[0]]
-        body = [[text for _, text in row] for row in table.rows if any(kind == "td" for kind, _ in row)]
+        if header_rule == HEADER_FIRST_ROW:
+            header = [text for _, text in rows[0]] if rows else None
+            candidates = rows[1:]
+        else:
+            if rows and rows[0] and all(kind == "th" for kind, _ in rows[0]):
+                header = [text for _, text in rows[0]]
+            candidates = rows
+        body = [[text for _, text in row] for row in candidates if any(kind == "td" for kind, _ in row)]
         out.append((header, body))
     return out
 
@@ -135,7 +152,9 @@ def _output_schema(pages: DataFrame, keep: Sequence[str]) -> StructType:
     )
 
 
-def extract_html_tables(pages: DataFrame, html_col: str = "html", keep: Sequence[str] = ("page_id",)) -> DataFrame:
+def extract_html_tables(
+    pages: DataFrame, html_col: str = "html", keep: Sequence[str] = ("page_id",), header_rule: str = HEADER_TH
+) -> DataFrame:
     """One row per body row of every table of every page: ``keep`` columns, ``table_idx``,
     ``row_pos``, ``header`` and ``cells``. Pages without tables give no rows."""
     ship_package(pages.sparkSession)
@@ -150,7 +169,7 @@ def extract_html_tables(pages: DataFrame, html_col: str = "html", keep: Sequence
             for key, html in zip(keys, batch["_html"].tolist()):
                 if not isinstance(html, str):
                     continue
-                for t_idx, (header, body) in enumerate(parse_tables(html)):
+                for t_idx, (header, body) in enumerate(parse_tables(html, header_rule)):
                     for pos, cells in enumerate(body):
                         out.append((*key, t_idx, pos, header, cells))
             yield pd.DataFrame(out, columns=columns)
@@ -178,6 +197,7 @@ def cells_by_header(rows: DataFrame, columns: Mapping[str, str], keep: Sequence[
 
 
 def bank_rows(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
-    """Failed-bank rows from the first table of each page, columns found by header text."""
-    tables = extract_html_tables(pages, keep=keep).where(F.col("table_idx") == 0)
+    """Failed-bank rows from the first table of each page, columns found by the text of
+    the table's first row."""
+    tables = extract_html_tables(pages, keep=keep, header_rule=HEADER_FIRST_ROW).where(F.col("table_idx") == 0)
     return cells_by_header(tables, BANK_COLUMNS, [*keep, "row_pos"])

@@ -158,6 +158,13 @@ def test_parse_tables():
     assert parse_tables("<p>no table</p>") == []
 
 
+def test_header_rules():
+    # A made-up table whose first row uses td cells.
+    html = "<table><tr><td>CertCert</td><td>StateSt</td></tr><tr><td>1</td><td>CA</td></tr></table>"
+    assert parse_tables(html) == [(None, [["CertCert", "StateSt"], ["1", "CA"]])]
+    assert parse_tables(html, "first_row") == [(["CertCert", "StateSt"], [["1", "CA"]])]
+
+
 def test_extract_and_bank_rows(spark):
     pages = spark.createDataFrame(
         [(1, PAGE), (2, "<html><p>updating</p></html>"), (3, REORDERED), (4, None)], "page_id long, html string"
