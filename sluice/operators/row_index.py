@@ -31,7 +31,9 @@ def with_row_index(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many range partitions as the input has splits (its size in file blocks), and at
+    # least the shuffle setting, so a partition's sort stays a bounded amount of work.
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOW_BITS)).withColumn(
