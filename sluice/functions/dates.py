@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluice.functions.text import fold_digits
+from sluice.functions.text import ARABIC_INDIC_DIGITS, fold_digits
 
 # English month abbreviations, January first.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -117,7 +117,7 @@ def normalize_date(c: Column, patterns: Sequence[DatePattern] = DEFAULT_DATE_PAT
 
 def return_date_gate(c: Column) -> Column:
     """Only slash-written dates or dates with an Arabic-Indic zero are read as return dates."""
-    return c.contains("/") | c.contains("٠")
+    return c.contains("/") | c.contains(ARABIC_INDIC_DIGITS[0])
 
 
 def normalize_return_date(c: Column, gated: bool = True) -> Column:
@@ -132,7 +132,7 @@ _TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 def normalize_time(c: Column) -> Column:
     """Exactly ``H:M:S`` after digit folding, within a 24-hour day, to ``HH:mm:ss``."""
     folded = fold_digits(c)
-    h, m, s = (F.regexp_extract(folded, _TIME, i).cast("int") for i in (1, 2, 3))
+    h, m, s = (F.regexp_extract(folded, _TIME, i).try_cast("int") for i in (1, 2, 3))
     valid = folded.rlike(_TIME) & (h <= 23) & (m <= 59) & (s <= 59)
     return F.when(valid, F.format_string("%02d:%02d:%02d", h, m, s))
 

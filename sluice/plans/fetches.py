@@ -9,9 +9,12 @@ from sluice.sources.fetch import Fetcher, fetch_urls
 from sluice.tables import read_table
 
 
-def fetch_targets(targets: DataFrame, fetcher: Fetcher | None = None, timeout_fetcher_threads: int = 8) -> DataFrame:
-    """Status, body and error per requested URL; a bad fetch is a row, not a failure."""
-    out = fetch_urls(targets, keep=("target_id", "source"), fetcher=fetcher, concurrency=timeout_fetcher_threads)
+def fetch_targets(targets: DataFrame, fetcher: Fetcher | None = None, concurrency: int = 8) -> DataFrame:
+    """Status, body and error per requested URL; a bad fetch is a row, not a failure.
+
+    ``concurrency`` bounds the requests in flight per task.
+    """
+    out = fetch_urls(targets, keep=("target_id", "source"), fetcher=fetcher, concurrency=concurrency)
     return out.select("target_id", "source", "url", "status", "body", "error", "fetched_at")
 
 
