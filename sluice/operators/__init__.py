@@ -3,6 +3,7 @@
 from sluice.operators.aggregates import count_by, positional_profile, top_n, unpivot_sums, value_profile
 from sluice.operators.columns import (
     drop_columns,
+    drop_positions,
     drop_where_equal,
     exclude_values,
     first_columns,
@@ -22,6 +23,7 @@ __all__ = [
     "connected_components",
     "count_by",
     "drop_columns",
+    "drop_positions",
     "drop_where_equal",
     "exclude_values",
     "first_columns",

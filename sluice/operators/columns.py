@@ -32,6 +32,12 @@ def select_positions(df: DataFrame, keep: Sequence[int]) -> DataFrame:
     return df.select(*[df.columns[i] for i in keep])
 
 
+def drop_positions(df: DataFrame, drop: Sequence[int]) -> DataFrame:
+    """Drop columns by 0-based position, keeping the others in order."""
+    gone = set(drop)
+    return df.select(*[c for i, c in enumerate(df.columns) if i not in gone])
+
+
 def flatten_fields(df: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Lift nested fields (``a.b.c``) to top-level columns named after their leaf."""
     return df.select(*[F.col(p).alias(p.split(".")[-1]) for p in paths])

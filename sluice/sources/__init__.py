@@ -11,6 +11,7 @@ from sluice.sources.delimited import (
 from sluice.sources.fetch import fetch_urls, http_fetcher
 from sluice.sources.html_tables import bank_rows, extract_html_tables, parse_tables
 from sluice.sources.packed import PACKED_LAYOUT, distinct_messages, packed_tokens, parse_order_record
+from sluice.sources.records import read_records
 from sluice.sources.responses import (
     USER_FIELDS,
     classify_responses,
@@ -40,6 +41,7 @@ __all__ = [
     "parse_tables",
     "quarantined_responses",
     "read_delimited",
+    "read_records",
     "split_fields",
     "with_outcome",
 ]

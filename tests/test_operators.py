@@ -94,3 +94,42 @@ def test_stripes_and_pages(spark):
     assert "Bank &lt;0&gt; &amp; Co" in html and "<0>" not in html
     assert html.index("Bank &lt;0&gt;") < html.index("Bank &lt;1&gt;") < html.index("Bank &lt;2&gt;")
     assert html.count("</td></tr>") == 3
+
+
+def test_column_operators(spark, tmp_path):
+    from sluice.operators import (
+        drop_columns,
+        drop_positions,
+        drop_where_equal,
+        exclude_values,
+        first_columns,
+        flatten_fields,
+        nan_to_null,
+        null_unless_matches,
+        rename_columns,
+        require_not_null,
+        select_positions,
+    )
+    from sluice.sources import read_records
+
+    df = spark.createDataFrame(
+        [("NE", "a", 1.0), ("TX", None, float("nan")), ("ne", "6ab", 2.0), (None, "x/1", None)],
+        "state string, t string, v double",
+    )
+    assert sorted((r.state or "") for r in exclude_values(df, "state", ["NE", "KS", "FL"]).collect()) == ["", "TX", "ne"]
+    assert sorted((r.t or "") for r in drop_where_equal(df, "t", "6ab").collect()) == ["", "a", "x/1"]
+    assert require_not_null(df, ["t"]).count() == 3
+    assert [r.t for r in null_unless_matches(df, "t", "/").orderBy("state").collect()].count(None) == 3
+    assert [r.v for r in nan_to_null(df).collect()].count(None) == 2
+    assert drop_positions(df, [1]).columns == ["state", "v"]
+    assert select_positions(df, [2, 0]).columns == ["v", "state"]
+    assert first_columns(df, 2).columns == ["state", "t"]
+    assert rename_columns(df, {"state": "st", "nope": "x"}).columns == ["st", "t", "v"]
+    with pytest.raises(KeyError):
+        drop_columns(df, ["state", "missing"])
+    path = tmp_path / "records.json"
+    # A made-up user record with a quoted number in an integer field.
+    path.write_text('{"user": {"name": {"last": "L"}, "location": {"city": "c"}, "dob": "12"}}\n', encoding="utf-8")
+    recs = read_records(spark, str(path), "user struct<name: struct<last: string>, location: struct<city: string>, dob: bigint>")
+    flat = flatten_fields(recs, ["user.name.last", "user.location.city", "user.dob"]).collect()[0]
+    assert (flat.last, flat.city, flat.dob) == ("L", "c", None)
