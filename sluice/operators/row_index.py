@@ -31,10 +31,11 @@ def with_row_index(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    # As many range partitions as the input has splits (its size in file blocks), and at
-    # least the shuffle setting, so a partition's sort stays a bounded amount of work.
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count the range exchange follows the session's shuffle setting
+    # and adaptive execution may merge small neighbouring ranges; merged ranges stay in
+    # key order, so partition number and position still give the global order.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOW_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND((1 << _LOW_BITS) - 1)

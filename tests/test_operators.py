@@ -133,3 +133,16 @@ def test_column_operators(spark, tmp_path):
     recs = read_records(spark, str(path), "user struct<name: struct<last: string>, location: struct<city: string>, dob: bigint>")
     flat = flatten_fields(recs, ["user.name.last", "user.location.city", "user.dob"]).collect()[0]
     assert (flat.last, flat.city, flat.dob) == ("L", "c", None)
+
+
+def test_row_index_with_adaptive_coalescing(spark):
+    rows = [(i, f"k{(i * 7919) % 97:03d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, k string").repartition(5)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        got = {r.id: r.row_idx for r in with_row_index(df, [F.col("k").asc(), F.col("id").asc()]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expected = {r[0]: i for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert got == expected
