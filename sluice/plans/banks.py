@@ -99,6 +99,13 @@ def bank_closures_by_year(rows: DataFrame) -> DataFrame:
     return rows.groupBy(closing_year(F.col("close_dt")).alias("year")).agg(F.countDistinct("cert").alias("banks"))
 
 
+def bank_closures_by_state_year(rows: DataFrame) -> DataFrame:
+    """Distinct failed banks per state (as written) and closing year; null forms a group."""
+    return rows.groupBy("state", closing_year(F.col("close_dt")).alias("year")).agg(
+        F.countDistinct("cert").alias("banks")
+    )
+
+
 def unnamed_city_style() -> Column:
     """An example caller rule: highlight rows without a city, stripes elsewhere."""
     return F.when(F.col("city").isNull(), F.lit("background-color:#fd8")).otherwise(stripes(F.col("row_idx")))
@@ -153,6 +160,10 @@ def bank_closures_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return bank_closures_by_year(_rows(spark, tables_dir))
 
 
+def bank_closures_by_state_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bank_closures_by_state_year(_rows(spark, tables_dir))
+
+
 def run_bank_report(spark: SparkSession, tables_dir: str, out_dir: str, as_of=None, page_size: int = 50) -> None:
     """Build the report once (checkpointed numbering) and publish its HTML pages."""
     report = bank_report(_rows(spark, tables_dir), as_of)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluice.sources.packed import distinct_messages, parse_order_record
+from sluice.functions.clock import to_wall_clock
+from sluice.functions.dates import normalize_date
+from sluice.sources.packed import PACKED_LAYOUT, distinct_messages, packed_tokens, parse_order_record
 from sluice.tables import read_table
 
 
@@ -19,3 +22,25 @@ def parse_messages(packed: DataFrame) -> DataFrame:
 
 def parse_order_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_messages(read_table(spark, tables_dir, "packed_orders"))
+
+
+def late_packed_messages(packed: DataFrame) -> DataFrame:
+    """Per arrival day (UTC): distinct messages, those without a readable departure
+    date, and those whose departure date lies before the day they arrived, a view of
+    how stale the feed is."""
+    messages = distinct_messages(packed.select("record_id", "received_at", "record"))
+    tokens = packed_tokens(messages, keep=("record_id", "received_at"))
+    rows = tokens.select(
+        F.to_date(to_wall_clock(F.col("received_at"), "UTC")).alias("arrival"),
+        F.to_date(normalize_date(F.col(f"t{PACKED_LAYOUT['departure_date']}"))).alias("departure"),
+    )
+    agg = rows.groupBy("arrival").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("departure").isNull(), 1)).alias("undated"),
+        F.count(F.when(F.col("departure") < F.col("arrival"), 1)).alias("departed_before_arrival"),
+    )
+    return agg.select(F.date_format("arrival", "yyyy-MM-dd").alias("arrival_date"), "messages", "undated", "departed_before_arrival")
+
+
+def late_packed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_packed_messages(read_table(spark, tables_dir, "packed_orders"))

@@ -132,15 +132,21 @@ def _tok(i: int) -> str:
     return null_marker(f"toks[{i + 1}]")
 
 
-MESSAGES_CTE = f"""
+def messages_cte(carry: str = "") -> str:
+    """Distinct messages and their tokens; ``carry`` names extra columns to keep."""
+    extra = f"{carry}, " if carry else ""
+    return f"""
 messages AS (
-  SELECT DISTINCT ON (record_id) record_id, string_split(record, '|') AS toks
+  SELECT DISTINCT ON (record_id) record_id, {extra}string_split(record, '|') AS toks
   FROM packed_orders WHERE record IS NOT NULL
 ),
 tokens AS (
-  SELECT record_id, {", ".join(f"{_tok(i)} AS t{i}" for i in range(25))} FROM messages
+  SELECT record_id, {extra}{", ".join(f"{_tok(i)} AS t{i}" for i in range(25))} FROM messages
 )"""
 
+
+MESSAGES_CTE = messages_cte()
+
 PARSE_ORDER_RECORD_SQL = "WITH " + MESSAGES_CTE + f"""
 SELECT record_id, t0 AS country_code, t2 AS lanaguage_code, t4 AS flight_code,
   {date_rule('t5')} AS departure_date, t7 AS destination_route, t9 AS departure_loc_code,
@@ -162,6 +168,13 @@ SELECT departure_date, count(*)::BIGINT AS bookings, sum(no_pax)::BIGINT AS pass
   SELECT {date_rule('t5')} AS departure_date, {int_rule('t15')} AS no_pax FROM tokens)
 GROUP BY departure_date"""
 
+LATE_PACKED_MESSAGES_SQL = "WITH " + messages_cte("received_at") + f"""
+SELECT strftime(arrival, '%Y-%m-%d') AS arrival_date, count(*)::BIGINT AS messages,
+  count(*) FILTER (WHERE departure IS NULL)::BIGINT AS undated,
+  count(*) FILTER (WHERE departure < arrival)::BIGINT AS departed_before_arrival
+FROM (SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival, CAST({date_rule('t5')} AS DATE) AS departure FROM tokens)
+GROUP BY arrival"""
+
 USER_SQL = {
     "classify_responses": CLASSIFY_RESPONSES_SQL,
     "land_user_records": LAND_USER_RECORDS_SQL,
@@ -177,4 +190,5 @@ USER_SQL = {
     "parse_order_record": PARSE_ORDER_RECORD_SQL,
     "stream_packed_orders": STREAM_PACKED_ORDERS_SQL,
     "stream_bookings_by_departure_date": STREAM_BOOKINGS_BY_DEPARTURE_DATE_SQL,
+    "late_packed_messages": LATE_PACKED_MESSAGES_SQL,
 }

@@ -76,6 +76,18 @@ def test_report_pages_cover_every_row_once(extracted):
         assert p.html.count("</td></tr>") == p.n_rows
 
 
+STATE_YEAR_SQL = """
+SELECT state, CASE WHEN regexp_full_match(right(close_dt, 4), '[0-9]{4}') THEN CAST(right(close_dt, 4) AS INTEGER) END AS year,
+  count(DISTINCT cert) AS banks
+FROM bank_rows GROUP BY 1, 2"""
+
+
+def test_closures_by_state_and_year(extracted):
+    rows, con = extracted
+    got = banks.bank_closures_by_state_year(rows).collect()
+    assert as_multiset(got) == as_multiset(con.execute(STATE_YEAR_SQL).fetchall())
+
+
 def test_distinct_banks_and_counts(extracted):
     rows, con = extracted
     assert as_multiset(banks.distinct_failed_banks(rows).collect()) == as_multiset(con.execute(DISTINCT_SQL).fetchall())

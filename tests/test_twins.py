@@ -19,6 +19,7 @@ JOBS = {
     "fold_digits": orders.fold_digits_job,
     "clean_orders_incremental": incremental.clean_orders_incremental_job,
     "parse_order_record": records.parse_order_record_job,
+    "late_packed_messages": records.late_packed_messages_job,
     "stream_packed_orders": packed_feed.stream_packed_orders_job,
     "stream_bookings_by_departure_date": packed_feed.stream_bookings_by_departure_date_job,
     "stream_provider_counts": response_streams.stream_provider_counts_job,
