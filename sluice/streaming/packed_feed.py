@@ -1,11 +1,12 @@
 """Continuous cleaning of the packed order feed with Structured Streaming.
 
-Messages are de-duplicated on ``(record_id, received_at)`` under a watermark on the
-arrival instant. A redelivered message repeats the whole row, arrival instant included,
-so a copy inside the watermark delay is dropped by the de-duplication state and a copy
-behind it is dropped as late data: each message is emitted once, and the state only
-holds the ids seen within the delay. First deliveries arrive in arrival order, so they
-are never behind the watermark, however late they are relative to their order ids.
+Messages are de-duplicated on ``record_id`` within a watermark on the arrival instant
+(``dropDuplicatesWithinWatermark``): a copy arriving within the delay is dropped by the
+de-duplication state, and a redelivery that repeats the first delivery's arrival
+instant but comes later still is behind the watermark and dropped as late data. Each
+message is emitted once, and the state only holds the ids of the last ``lateness``.
+First deliveries come in arrival order, so they are never behind the watermark, however
+late they are relative to their order ids.
 
 Progress and state live in the checkpoint folder; the file sink commits each
 micro-batch atomically, so a stop and restart neither loses nor repeats rows.
@@ -52,8 +53,8 @@ def distinct_feed(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFram
     """Messages with a record, each message id once (streaming or batch input)."""
     with_record = feed.where(F.col("record").isNotNull())
     if feed.isStreaming:
-        with_record = with_record.withWatermark("received_at", lateness)
-    return with_record.dropDuplicates(["record_id", "received_at"])
+        return with_record.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["record_id"])
+    return with_record.dropDuplicates(["record_id"])
 
 
 def clean_packed(messages: DataFrame) -> DataFrame:

@@ -109,3 +109,18 @@ def test_provider_count_stream_restart(spark, small, tmp_path):
     got = spark.read.parquet(table).select("gender", "email_provider", "count")
     expected = provider_counts(user_records(responses))
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
+
+
+def test_packed_stream_drops_copies_with_a_later_arrival(spark, small, tmp_path):
+    feed = spark.read.parquet(f"{small}/packed_orders.parquet")
+    first = feed.orderBy("record_id").limit(40)
+    # Made-up redeliveries of the same messages, an hour after the first arrival.
+    copies = first.limit(10).withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 HOUR"))
+    source, sink, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    first.coalesce(1).write.parquet(os.path.join(source, "a"))
+    copies.coalesce(1).write.parquet(os.path.join(source, "b"))
+    q = packed_feed.start_clean_feed(packed_feed.feed_stream(spark, source + "/*", max_files_per_trigger=1), sink, ck)
+    q.awaitTermination()
+    got = spark.read.parquet(sink)
+    expected = packed_feed.clean_packed(distinct_messages(first))
+    assert got.count() == got.select("record_id").distinct().count() == expected.count()
