@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.functions.dates import normalize_date, normalize_return_date, normalize_time, to_int
 from sluice.functions.rules import promo_flag, ticket_class_code, ticket_type_code, fill_ticket_type
 from sluice.sources.packed import PACKED_LAYOUT, packed_tokens
-from sluice.tables import staging_path, stream_path
+from sluice.tables import staging_path, stream_path, stream_session
 
 DEFAULT_LATENESS = "14 days"
 
@@ -132,7 +132,8 @@ def stream_packed_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the cleaning stream over the whole feed and return what it published."""
     work = staging_path(spark, "packed-stream")
     sink = os.path.join(work, "out")
-    q = start_clean_feed(feed_stream(spark, _source(tables_dir)), sink, os.path.join(work, "checkpoint"))
+    session = stream_session(spark)
+    q = start_clean_feed(feed_stream(session, _source(tables_dir)), sink, os.path.join(work, "checkpoint"))
     q.awaitTermination()
     return spark.read.parquet(sink).select(*STREAM_COLUMNS)
 
@@ -140,6 +141,7 @@ def stream_packed_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_bookings_by_departure_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = staging_path(spark, "bookings-stream")
     table = os.path.join(work, "table")
-    q = start_bookings_by_date(feed_stream(spark, _source(tables_dir)), table, os.path.join(work, "checkpoint"))
+    session = stream_session(spark)
+    q = start_bookings_by_date(feed_stream(session, _source(tables_dir)), table, os.path.join(work, "checkpoint"))
     q.awaitTermination()
     return spark.read.parquet(table).select("departure_date", "bookings", "passengers")

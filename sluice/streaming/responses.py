@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.users import provider_counts
 from sluice.sources.responses import UNUSABLE, decode_user_records, with_outcome
-from sluice.tables import staging_path, stream_path
+from sluice.tables import staging_path, stream_path, stream_session
 
 
 def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,9 +51,10 @@ def stream_provider_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
     work = staging_path(spark, "provider-stream")
     source = os.path.join(tables_dir, "user_responses.parquet")
     table = os.path.join(work, "counts")
-    counts = start_provider_counts(response_stream(spark, source), table, os.path.join(work, "ck-counts"))
+    session = stream_session(spark)
+    counts = start_provider_counts(response_stream(session, source), table, os.path.join(work, "ck-counts"))
     quarantine = start_quarantine(
-        response_stream(spark, source), os.path.join(work, "quarantine"), os.path.join(work, "ck-quarantine")
+        response_stream(session, source), os.path.join(work, "quarantine"), os.path.join(work, "ck-quarantine")
     )
     counts.awaitTermination()
     quarantine.awaitTermination()

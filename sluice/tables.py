@@ -87,3 +87,13 @@ def stream_path(source: str) -> str:
     if os.path.isfile(source) and source:
         return source[:-1] + "[" + source[-1] + "]"
     return source
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for one streaming job that shares the cluster but not the caller's SQL
+    settings. ``state_partitions`` fixes the number of state-store partitions of its
+    stateful operators (recorded in the checkpoint on first start); by default the
+    cluster's parallelism."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    return session
