@@ -111,18 +111,23 @@ def fetch_urls(
                 result = FetchResult(None, None, f"{type(e).__name__}: {e}")
         return result.status, result.body, result.error, dt.datetime.now(dt.timezone.utc)
 
+    chunk = max(1, concurrency) * 4
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             for batch in batches:
-                urls = batch[url_col].tolist()
-                results = list(pool.map(one, urls))
-                out = batch[list(keep)].copy()
-                out["url"] = urls
-                out["status"] = pd.array([r[0] for r in results], dtype="Int32")
-                out["body"] = [r[1] for r in results]
-                out["error"] = [r[2] for r in results]
-                out["fetched_at"] = pd.to_datetime([r[3] for r in results], utc=True)
-                yield out
+                # Yield a few requests' worth at a time: at most ``chunk`` bodies are held.
+                for start in range(0, len(batch), chunk):
+                    part = batch.iloc[start : start + chunk]
+                    urls = part[url_col].tolist()
+                    results = list(pool.map(one, urls))
+                    out = part[list(keep)].copy()
+                    out["url"] = urls
+                    out["status"] = pd.array([r[0] for r in results], dtype="Int32")
+                    out["body"] = [r[1] for r in results]
+                    out["error"] = [r[2] for r in results]
+                    out["fetched_at"] = pd.to_datetime([r[3] for r in results], utc=True)
+                    yield out
 
     return targets.select(*keep, url_col).mapInPandas(run, schema)
 

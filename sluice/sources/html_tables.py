@@ -25,6 +25,8 @@ from sluice.tables import ship_package
 
 # The HTML standard clamps colspan to 1..1000.
 MAX_COLSPAN = 1000
+# Output rows handed back to Spark at a time, so memory does not grow with the batch.
+ROWS_PER_CHUNK = 4096
 
 
 class _Table:
@@ -172,7 +174,11 @@ def extract_html_tables(
                 for t_idx, (header, body) in enumerate(parse_tables(html, header_rule)):
                     for pos, cells in enumerate(body):
                         out.append((*key, t_idx, pos, header, cells))
-            yield pd.DataFrame(out, columns=columns)
+                if len(out) >= ROWS_PER_CHUNK:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            if out:
+                yield pd.DataFrame(out, columns=columns)
 
     return pages.select(*keep, F.col(html_col).alias("_html")).mapInPandas(run, schema)
 
