@@ -27,6 +27,7 @@ JOBS = {
 }
 SQL = {**ORDER_SQL, **USER_SQL}
 
+# Stop-and-restart behaviour of these is covered in test_incremental_and_streams.
 SLOW = {"clean_orders_incremental", "stream_packed_orders", "stream_bookings_by_departure_date", "stream_provider_counts"}
 # The odd copy of order_lines is the sf0.01 export; one full cleaning run covers it there.
 ODD_ORDER_QUERIES = {"clean_orders"}
@@ -36,11 +37,15 @@ def test_every_twin_has_a_job():
     assert set(SQL) <= set(JOBS)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(SQL))
+CASES = [(name, "sf0.001") for name in sorted(SQL)] + [
+    (name, "odd")
+    for name in sorted(SQL)
+    if name not in SLOW and (name not in ORDER_SQL or name in ODD_ORDER_QUERIES)
+]
+
+
+@pytest.mark.parametrize("name,folder", CASES)
 def test_job_equals_twin(spark, data_root, folder, name):
-    if folder == "odd" and (name in SLOW or (name in ORDER_SQL and name not in ODD_ORDER_QUERIES)):
-        pytest.skip("covered on the smallest tables and by the stream tests")
     tables = os.path.join(data_root, folder)
     df = JOBS[name](spark, tables)
     cur = duckdb_views(tables).execute(SQL[name])
