@@ -80,9 +80,15 @@ def run_incremental(lines: DataFrame, out_dir: str, files: Iterable[str] | None
 
 
 def published_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All rows published so far, read with the declared cleaned schema."""
-    data = os.path.join(out_dir, "data")
-    return spark.read.schema(CLEAN_SCHEMA).option("recursiveFileLookup", True).json(data).select(*CLEAN_COLUMNS)
+    """The rows of every finished file, read with the declared cleaned schema.
+
+    Only folders of files recorded as finished are read, so output of a file whose run
+    stopped before it was recorded is never seen.
+    """
+    folders = [os.path.join(out_dir, "data", _folder(f)) for f in sorted(finished_files(spark, out_dir))]
+    if not folders:
+        return spark.createDataFrame([], CLEAN_SCHEMA)
+    return spark.read.schema(CLEAN_SCHEMA).json(folders).select(*CLEAN_COLUMNS)
 
 
 def clean_orders_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ def test_incremental_resumes_without_gaps_or_repeats(spark, small, tmp_path):
     # A crash after a file's rows were written but before it was recorded as finished.
     incremental.process_file(lines, files[2], out)
     shutil.rmtree(os.path.join(out, "_manifest", urllib.parse.quote(files[2], safe="")))
+    published = incremental.published_orders(spark, out)
+    assert published.count() == clean_orders(lines.where(F.col("source_file").isin(files[:2])).select("line_id", "line")).count()
     # The resumed run redoes only unfinished files, in another order.
     done = incremental.run_incremental(lines, out, files=list(reversed(files)))
     assert set(done) == set(files[2:])
