@@ -1,9 +1,10 @@
 """Flight-order cleaning: raw export lines to sixteen typed columns, and the reports on them.
 
 The whole cleaning is one narrow stage (scan, split, rules, filter) with no shuffle, so
-it scales with the number of files and splits. Reports aggregate with map-side partial
-aggregation; value profiles group raw values first and apply the rule once per
-distinct value.
+it scales with the number of files and splits; the jobs only add a round-robin spread
+when an input has fewer splits than the cluster has cores. Reports aggregate with
+map-side partial aggregation; value profiles group raw values first and apply the rule
+once per distinct value.
 
 Functions named ``*_job`` take ``(spark, tables_dir)``, read the input tables from that
 folder and return the result DataFrame; the others transform DataFrames.
