@@ -242,3 +242,25 @@ def test_rules_never_fail_and_are_idempotent(spark, values):
 def test_calendar_validity(spark, value):
     got = apply(spark, normalize_date, [value])[0]
     assert got == ("2016-02-29" if value == "2016-02-29" else None)
+
+
+def test_classify_first_match_and_default(spark):
+    from sluice.functions import classify, contains_ci
+
+    def rule(c):
+        return classify([(contains_ci(c, "google"), "search"), (c.contains("ref"), "referral")], default="other")
+
+    check(spark, rule, [("Google Ads", "search"), ("ref google", "search"), ("ref site", "referral"), ("x", "other"), (None, "other")])
+    check(spark, lambda c: classify([(c == "a", 1)]), [("a", 1), ("b", None)])
+
+
+def test_map_values_runs_caller_functions_safely(spark):
+    from sluice.functions import map_values
+
+    def shout(value: str) -> str:
+        if value == "boom":
+            raise ValueError("bad value")
+        return value.strip().upper()
+
+    check(spark, lambda c: map_values(c, shout), [(" a ", "A"), ("boom", None), (None, None), ("b", "B")])
+    check(spark, lambda c: map_values(c, len, "int"), [("abc", 3), (None, None)])
