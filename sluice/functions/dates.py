@@ -132,7 +132,9 @@ _TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 def normalize_time(c: Column) -> Column:
     """Exactly ``H:M:S`` after digit folding, within a 24-hour day, to ``HH:mm:ss``."""
     folded = fold_digits(c)
-    h, m, s = (F.regexp_extract(folded, _TIME, i).try_cast("int") for i in (1, 2, 3))
+    # Once the shape matched, the parts are the pieces between the colons.
+    parts = F.split(folded, ":", -1)
+    h, m, s = (F.get(parts, i).try_cast("int") for i in range(3))
     valid = folded.rlike(_TIME) & (h <= 23) & (m <= 59) & (s <= 59)
     return F.when(valid, F.format_string("%02d:%02d:%02d", h, m, s))
 
