@@ -43,6 +43,8 @@ RECORD_COLUMNS = (
 
 PROFILE_COLUMNS = ("email", "gender", "city", "state", "last", "phone", "registered", "username", "dob")
 PROFILE_VALUES = ("email", "gender", "city", "state", "last", "phone", "registered", "dob")
+# A username's current record: latest fetch, then larger response id, then larger position.
+PROFILE_ORDER = ("fetched_at", "response_id", "pos")
 
 
 def land(responses: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
@@ -109,21 +111,22 @@ def latest_user_profiles(records: DataFrame) -> DataFrame:
     """One profile per username from its record in the latest response (ties: larger
     response id, then larger position). Expects ``fetched_at`` on the records."""
     named = records.where(F.col("username").isNotNull())
-    latest = latest_by(named, ["username"], ["fetched_at", "response_id", "pos"], PROFILE_VALUES)
+    latest = latest_by(named, ["username"], PROFILE_ORDER, PROFILE_VALUES)
     return latest.select("username", *PROFILE_VALUES, "response_id", "fetched_at")
 
 
 def merge_profiles(current: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Upsert newly landed records into a profile table (``latest_user_profiles`` shape)."""
+    """Upsert newly landed records into a stored profile table.
+
+    The stored table has the ``latest_user_profiles`` columns plus ``pos``, so that a
+    later merge compares the full (fetched_at, response_id, pos) order of every record.
+    Usernames absent from ``records`` keep their row; merging the same records again
+    changes nothing.
+    """
     named = records.where(F.col("username").isNotNull())
-    updates = latest_by(named, ["username"], ["fetched_at", "response_id", "pos"], PROFILE_VALUES)
-    if current is None:
-        return latest_user_profiles(records)
-    current_rows = current.withColumn("pos", F.lit(None).cast("int")) if "pos" not in current.columns else current
-    merged = merge_latest(
-        current_rows, updates, ["username"], ["fetched_at", "response_id", "pos"], PROFILE_VALUES
-    )
-    return merged.select("username", *PROFILE_VALUES, "response_id", "fetched_at")
+    updates = latest_by(named, ["username"], PROFILE_ORDER, PROFILE_VALUES)
+    merged = updates if current is None else merge_latest(current, updates, ["username"], PROFILE_ORDER, PROFILE_VALUES)
+    return merged.select("username", *PROFILE_VALUES, "response_id", "fetched_at", "pos")
 
 
 def user_identity_clusters(records: DataFrame) -> DataFrame:

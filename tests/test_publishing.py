@@ -32,9 +32,12 @@ def test_profile_merge_is_idempotent_and_keeps_untouched_usernames(spark, data_r
     table = users.merge_profiles(None, older)
     table = users.merge_profiles(table, newer)
     full = users.latest_user_profiles(records)
-    assert as_multiset(table.collect()) == as_multiset(full.collect())
+    assert as_multiset(table.drop("pos").collect()) == as_multiset(full.collect())
     again = users.merge_profiles(table, newer)
     assert as_multiset(again.collect()) == as_multiset(table.collect())
+    # A response merged in two parts still keeps its record with the larger position.
+    split = users.merge_profiles(users.merge_profiles(None, records.where(F.col("pos") % 2 == 1)), records.where(F.col("pos") % 2 == 0))
+    assert as_multiset(split.drop("pos").collect()) == as_multiset(full.collect())
 
 
 def test_command_line_jobs(spark, small, tmp_path):
