@@ -46,3 +46,11 @@ def test_file_filter_and_columns_reach_the_scan(spark, small):
 def test_report_projection_prunes_cleaning(spark, small):
     plan = plan_text(orders.departure_hour_counts_job(spark, small))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_row_index_windows_and_broadcasts_only_partition_offsets(spark, small):
+    plan = plan_text(orders.order_row_index_job(spark, small))
+    assert plan.count("Window") == 1
+    assert "BroadcastExchange" in plan
+    window_at = plan.index("Window")
+    assert "_part" in plan[window_at : window_at + 400]
