@@ -1,14 +1,13 @@
-"""Connected components of nodes that share keys, by min-label propagation.
+"""Connected components of large graphs with alternating star operations.
 
-Nodes and keys form a bipartite graph (a node is linked to each key it carries), so a
-key shared by many nodes costs one edge per node rather than one per pair. Each round
-every key takes the smallest label of its nodes, every node the smallest label of its
-keys, and then every node jumps to its label's label (pointer jumping), which shortens
-long chains. Labels only decrease, and the loop stops when a round changes none, so the
-result is exact: each node's label is the smallest node of its component.
+Links between numbered nodes are rewritten until every component is a star around its
+smallest node. Two rewrites alternate: each node first hands its larger neighbours to its
+smallest neighbour, then its smaller neighbours and itself. Both keep components as they
+are and never add links, and long chains shorten by a constant factor each time.
 
-Every round's labels are checkpointed to the shared checkpoint folder, which cuts the
-lineage and lets a lost executor recompute one round instead of all earlier ones.
+The smallest neighbours are written to the shared checkpoint folder before they are joined
+back to the links, so both sides of the join are plain tables and adaptive execution can
+split a node that a large share of all links meets in.
 """
 
 from __future__ import annotations
@@ -16,42 +15,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.row_index import with_row_index
 from sluice.tables import checkpoint_dir
 
 
+def linked_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node in ``links`` (``a``, ``b``: integers).
+
+    ``component`` is the smallest node reachable. A link from a node to itself or with a
+    null end is ignored, so a node that has no other link is not in the result.
+    """
+    checkpoint_dir(links.sparkSession)
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = links.where("a <> b").distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+        before = state
+        both = links.union(links.select("b", "a"))
+        smallest = both.groupBy(F.col("a").alias("n")).agg(F.least(F.min("b"), F.min("a")).alias("m")).checkpoint()
+        larger = both.join(smallest, F.col("a") == F.col("n")).where("b > a and b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = larger.distinct().checkpoint()
+        smallest = links.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m")).checkpoint()
+        smaller = links.join(smallest, F.col("a") == F.col("n")).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = smaller.union(smallest).distinct().checkpoint()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``(node, component)`` for every node of ``nodes``; ``edges`` holds ``(node, key)``.
 
-    ``component`` is the smallest node (in the column's sort order) of the node's
-    connected component; a node without keys is its own component.
+    Nodes that share a key are connected. ``component`` is the smallest node (in the
+    column's sort order) of the node's component; a node without keys is its own. A key
+    shared by many nodes costs one link per node rather than one per pair. Nodes are
+    numbered in sort order first, so the rounds work on integers.
     """
     checkpoint_dir(nodes.sparkSession)
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
-        F.col("n").isNotNull() & F.col("k").isNotNull()
-    ).distinct()
-    e = e.checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
-    labels = labels.withColumn("label", F.col("n")).checkpoint(eager=True)
-
-    while True:
-        key_min = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        node_min = e.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-        step = labels.join(node_min, "n", "left").select(
-            "n", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
-        ).checkpoint(eager=True)
-        jump = step.alias("a").join(
-            step.select(F.col("n").alias("ln"), F.col("label").alias("ll")).alias("b"),
-            F.col("a.label") == F.col("b.ln"),
-            "left",
-        )
-        nxt = jump.select(
-            F.col("a.n").alias("n"),
-            F.least(F.col("a.label"), F.coalesce(F.col("ll"), F.col("a.label"))).alias("label"),
-            F.col("a.old").alias("old"),
-        ).checkpoint(eager=True)
-        changed = nxt.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = nxt.select("n", "label")
-        if changed == 0:
-            break
-
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    numbered = with_row_index(nodes.select(F.col(node).alias("v")).where("v is not null").distinct(), [F.col("v")], name="i").checkpoint()
+    keyed = edges.select(F.col(node).alias("v"), F.col(key).alias("k")).where("k is not null").distinct().join(numbered, "v").select("i", "k").checkpoint()
+    first = keyed.groupBy("k").agg(F.min("i").alias("first")).checkpoint()
+    components = linked_components(keyed.join(first, "k").select(F.col("i").alias("a"), F.col("first").alias("b")))
+    named = numbered.join(components, F.col("i") == F.col("node"), "left").select("v", F.coalesce("component", "i").alias("c"))
+    names = numbered.select(F.col("i").alias("c"), F.col("v").alias("component"))
+    return named.join(names, "c").select(F.col("v").alias(node), "component")
