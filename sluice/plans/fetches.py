@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluice.sources.fetch import Fetcher, fetch_urls
 from sluice.tables import read_table
@@ -20,4 +19,4 @@ def fetch_targets(targets: DataFrame, fetcher: Fetcher | None = None, concurrenc
 
 def fetch_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = read_table(spark, tables_dir, "fetch_targets").select("target_id", "source", "url")
-    return fetch_targets(targets.where(F.col("url").isNotNull()))
+    return fetch_targets(targets)

@@ -48,7 +48,8 @@ ORDER_LAYOUT: Mapping[int, str] = {
 
 BLANK, DROPPED, PADDED, KEPT = "blank", "dropped", "padded", "kept"
 
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive runs: a long quoted field takes no stack and is never tried twice.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _escaped(sep: str) -> str:

@@ -1,7 +1,7 @@
 """Fetch URLs at run time inside tasks and land status, body and error per request.
 
 Each task fetches its partition's URLs with a bounded thread pool, a per-request
-timeout and a body-size bound. A failed or refused fetch becomes a row with an error
+timeout. A failed or refused fetch becomes a row with an error
 message; it never fails the job. The fetcher is injectable, so tests and other
 transports need no network.
 
@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from sluice.tables import ship_package
 
-ALLOWED_SCHEMES = ("http", "https", "file")
+ALLOWED_SCHEMES = ("http", "https")
 
 
 @dataclass(frozen=True)
@@ -40,35 +40,35 @@ class FetchResult:
 Fetcher = Callable[[str], FetchResult]
 
 
-def normalize_url(url: str | None) -> str | None:
+def normalize_url(url: str | None, schemes: tuple[str, ...] = ALLOWED_SCHEMES) -> str | None:
     """Trim surrounding spaces and lower-case the scheme; None when not a usable URL."""
     if url is None:
         return None
     url = url.strip()
-    parts = urllib.parse.urlsplit(url)
+    try:
+        parts = urllib.parse.urlsplit(url)
+    except ValueError:
+        return None
     scheme = parts.scheme.lower()
-    if scheme not in ALLOWED_SCHEMES or (scheme != "file" and not parts.netloc):
+    if scheme not in schemes or (scheme != "file" and not parts.netloc):
         return None
     return urllib.parse.urlunsplit((scheme, *parts[1:]))
 
 
-def http_fetcher(timeout: float = 10.0, max_bytes: int = 64 * 1024 * 1024) -> Fetcher:
-    """A fetcher over ``urllib``: GET with a timeout; bodies over ``max_bytes`` are refused
-    with an error rather than cut."""
+def http_fetcher(timeout: float = 10.0) -> Fetcher:
+    """A fetcher over ``urllib``: GET with a timeout; bodies are read whole."""
 
     def fetch(url: str) -> FetchResult:
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
-                data = resp.read(max_bytes + 1)
+                data = resp.read()
                 status = getattr(resp, "status", None)
-                if len(data) > max_bytes:
-                    return FetchResult(status, None, f"body larger than {max_bytes} bytes")
                 charset = resp.headers.get_content_charset() if resp.headers else None
                 return FetchResult(status, data.decode(charset or "utf-8", errors="replace"), None)
         except urllib.error.HTTPError as e:
             body = None
             try:
-                body = e.read(max_bytes).decode("utf-8", errors="replace")
+                body = e.read().decode("utf-8", errors="replace")
             except Exception:
                 body = None
             return FetchResult(e.code, body, f"HTTP {e.code}")
@@ -92,16 +92,21 @@ def fetch_urls(
     keep: tuple[str, ...] = ("target_id",),
     fetcher: Fetcher | None = None,
     concurrency: int = 8,
+    schemes: tuple[str, ...] = ALLOWED_SCHEMES,
 ) -> DataFrame:
     """One row per target: ``keep`` columns, ``url``, ``status``, ``body``, ``error``,
-    ``fetched_at``."""
+    ``fetched_at``.
+
+    Add ``file`` to ``schemes`` only for URL tables you trust: it lets them read files of
+    the executors.
+    """
     ship_package(targets.sparkSession)
     fetch = fetcher or http_fetcher()
     keep = tuple(k for k in keep if k != url_col)
     schema = StructType([*(targets.schema[k] for k in keep), StructField("url", StringType(), True), *FETCH_SCHEMA_FIELDS])
 
     def one(url: str | None) -> tuple:
-        target = normalize_url(url)
+        target = normalize_url(url, schemes)
         if target is None:
             result = FetchResult(None, None, "unsupported or malformed URL")
         else:

@@ -23,8 +23,6 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from sluice.tables import ship_package
 
-# The HTML standard clamps colspan to 1..1000.
-MAX_COLSPAN = 1000
 # Output rows handed back to Spark at a time, so memory does not grow with the batch.
 ROWS_PER_CHUNK = 4096
 
@@ -82,7 +80,7 @@ class TableParser(HTMLParser):
             for name, value in attrs:
                 if name == "colspan" and value is not None:
                     try:
-                        span = min(max(int(value.strip()), 1), MAX_COLSPAN)
+                        span = max(int(value.strip()), 1)
                     except ValueError:
                         span = 1
             t.cell = (tag, [], span)
@@ -103,6 +101,10 @@ class TableParser(HTMLParser):
         if self._open and self._open[-1].cell is not None:
             self._open[-1].cell[1].append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # Browsers read ``<![x[`` as a comment; the standard parser raises an error.
+        return self.parse_bogus_comment(i)
+
     def finish(self) -> list[_Table]:
         self.close()
         while self._open:

@@ -50,9 +50,10 @@ USER_FIELDS: tuple[UserField, ...] = (
 
 
 def _is_single_json_value(body: Column) -> Column:
-    # Wrapping in brackets turns "exactly one JSON value" into "a JSON array of length 1",
-    # which rejects trailing text as well as cut-off documents.
-    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    # As a member of an object with another one behind it, a body that is cut off, or that
+    # carries on after its value, changes the object's keys or breaks it.
+    wrapped = F.concat(F.lit('{"value":'), body, F.lit(',"~end~":0}'))
+    return F.json_object_keys(wrapped) == F.array(F.lit("value"), F.lit("~end~"))
 
 
 def with_outcome(responses: DataFrame, body_col: str = "body") -> DataFrame:

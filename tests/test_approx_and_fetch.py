@@ -59,7 +59,8 @@ def test_fetch_urls_file_scheme_and_failures(spark, tmp_path):
         [(1, f"  FILE://{page}"), (2, "not a url"), (3, f"file://{tmp_path}/missing.html"), (4, None)],
         "target_id long, url string",
     )
-    got = {r.target_id: r for r in fetch_urls(targets).collect()}
+    assert "malformed" in fetch_urls(targets).where("target_id = 1").first().error  # files only on request
+    got = {r.target_id: r for r in fetch_urls(targets, schemes=("http", "https", "file")).collect()}
     assert got[1].body == "<html>ok</html>" and got[1].error is None
     assert got[2].body is None and "malformed" in got[2].error
     assert got[3].body is None and got[3].error

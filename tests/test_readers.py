@@ -185,3 +185,25 @@ def test_bank_rows_on_pages_table(spark, small):
     rows = bank_rows(pages)
     assert rows.count() > 0
     assert rows.where(F.col("bank_nm").contains("&amp;")).count() == 0
+
+
+def test_long_quoted_fields(spark):
+    long = "x" * 50_000 + T + "y"
+    lines = [f'a{T}"{long}"{T}c', f'a{T}"{"q" * 9_000}""{T}""r"{T}c', f'a{T}"{"z" * 50_000}{T}c']
+    rows = {r.line_id: (r.c0, r.c1, r.c2) for r in read_delimited(lines_df(spark, lines), width=3).collect()}
+    assert rows == {0: ("a", long, "c"), 1: ("a", "q" * 9_000 + f'"{T}"r', "c"), 2: ("a", '"' + "z" * 50_000, "c")}
+
+
+def test_bodies_with_text_behind_their_value_are_invalid(spark):
+    good = '{"results": [{"user": {"email": "a@b.c"}}]}'
+    bodies = [good, good + "]", good + "] junk", good + ", 1", good[:-1], " " + good + " ", '"', good + ',"a":1']
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id long, status int, body string")
+    got = {r.response_id: r.outcome for r in classify_responses(rows).collect()}
+    assert got == {0: "ok", 1: "invalid", 2: "invalid", 3: "invalid", 4: "invalid", 5: "ok", 6: "invalid", 7: "invalid"}
+
+
+def test_odd_markup_does_not_fail_a_page():
+    page = "<![x[ <table><tr><th>a</th></tr><tr><td colspan=1200>1</td></tr></table>"
+    assert parse_tables("<p>" + page.replace("<![x[", "<![x[>"))[0][0] == ["a"]
+    assert len(parse_tables(page.replace("<![x[", ""))[0][1][0]) == 1200
+    parse_tables(page)
