@@ -84,8 +84,12 @@ def _c(name: str) -> Column:
 
 
 def routed(fields: DataFrame) -> DataFrame:
-    """Rows of ``read_delimited`` that have a route."""
-    return fields.where(_c("destination_route").isNotNull())
+    """Rows of ``read_delimited`` that have a route.
+
+    A plain filter would be pushed below the split and split every line a second time.
+    """
+    has_route = F.when(_c("destination_route").isNotNull(), F.array(F.lit(True)))
+    return fields.select("*", F.explode(has_route).alias("_routed")).drop("_routed")
 
 
 def clean_order_fields(

@@ -9,10 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``.
 
-    With ``spread``, an input that yields fewer scan partitions than the cluster's
+    With ``spread``, for small inputs that take long to parse, an input that yields fewer scan partitions than the cluster's
     default parallelism (a small file with one row group, say) is redistributed
     round-robin so the CPU-heavy parsing that follows uses every core. A large table
     already has more splits than cores and is read as it is.
@@ -95,5 +95,10 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     stateful operators (recorded in the checkpoint on first start); by default the
     cluster's parallelism."""
     session = spark.newSession()
+    # State that outgrows memory, such as the ids of all messages ever seen, stays on disk.
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
     session.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
     return session

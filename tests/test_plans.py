@@ -20,13 +20,13 @@ def test_clean_orders_has_no_shuffle_and_no_python(spark, small):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_small_inputs_are_spread_and_large_ones_are_not(spark, small):
+def test_inputs_are_spread_only_on_request(spark, small):
     from sluice.tables import read_table
 
-    spread = read_table(spark, small, "order_lines")
+    spread = read_table(spark, small, "order_lines", spread=True)
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert "RoundRobinPartitioning" in plan_text(spread)
-    assert "Exchange" not in plan_text(read_table(spark, small, "order_lines", spread=False))
+    assert "Exchange" not in plan_text(read_table(spark, small, "order_lines"))
 
 
 def test_user_reports_stay_in_the_jvm(spark, small):
@@ -54,3 +54,9 @@ def test_row_index_windows_and_broadcasts_only_partition_offsets(spark, small):
     assert "BroadcastExchange" in plan
     window_at = plan.index("Window")
     assert "_part" in plan[window_at : window_at + 400]
+
+
+def test_lines_are_split_once(spark, small):
+    lines = spark.read.parquet(os.path.join(small, "order_lines.parquet")).select("line_id", "line")
+    plan = orders.clean_orders(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Filter" in x and "get(" in x]
