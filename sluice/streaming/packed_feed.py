@@ -1,12 +1,8 @@
 """Continuous cleaning of the packed order feed with Structured Streaming.
 
-Messages are de-duplicated on ``record_id`` within a watermark on the arrival instant
-(``dropDuplicatesWithinWatermark``): a copy arriving within the delay is dropped by the
-de-duplication state, and a redelivery that repeats the first delivery's arrival
-instant but comes later still is behind the watermark and dropped as late data. Each
-message is emitted once, and the state only holds the ids of the last ``lateness``.
-First deliveries come in arrival order, so they are never behind the watermark, however
-late they are relative to their order ids.
+Messages are de-duplicated on ``record_id`` alone. Files may come weeks late or out of
+order, so no watermark ever forgets an id: the state holds one id per message, on disk
+when the session uses the RocksDB state store, as the jobs here do.
 
 Progress and state live in the checkpoint folder; the file sink commits each
 micro-batch atomically, so a stop and restart neither loses nor repeats rows.
@@ -25,7 +21,8 @@ from sluice.functions.rules import promo_flag, ticket_class_code, ticket_type_co
 from sluice.sources.packed import PACKED_LAYOUT, packed_tokens
 from sluice.tables import staging_path, stream_path, stream_session
 
-DEFAULT_LATENESS = "14 days"
+#: Files per micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 100
 
 STREAM_COLUMNS = (
     "record_id",
@@ -49,12 +46,9 @@ def _t(name: str) -> Column:
     return F.col(f"t{PACKED_LAYOUT[name]}")
 
 
-def distinct_feed(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def distinct_feed(feed: DataFrame) -> DataFrame:
     """Messages with a record, each message id once (streaming or batch input)."""
-    with_record = feed.where(F.col("record").isNotNull())
-    if feed.isStreaming:
-        return with_record.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["record_id"])
-    return with_record.dropDuplicates(["record_id"])
+    return feed.where(F.col("record").isNotNull()).dropDuplicates(["record_id"])
 
 
 def clean_packed(messages: DataFrame) -> DataFrame:
@@ -90,31 +84,29 @@ def bookings_by_departure_date(messages: DataFrame) -> DataFrame:
     )
 
 
-def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The packed feed as a stream of Parquet files (schema taken from the source)."""
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(source))
 
 
 def start_clean_feed(
-    feed: DataFrame, sink: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True
+    feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start cleaning a streaming feed into a Parquet file sink (exactly once)."""
-    out = clean_packed(distinct_feed(feed, lateness))
+    out = clean_packed(distinct_feed(feed))
     writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.outputMode("append").start()
 
 
 def start_bookings_by_date(
-    feed: DataFrame, table: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True
+    feed: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep per-date bookings current; each micro-batch replaces ``table`` with the full,
     updated result (the result has one row per date, a bounded size)."""
-    counts = bookings_by_departure_date(distinct_feed(feed, lateness))
+    counts = bookings_by_departure_date(distinct_feed(feed))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)

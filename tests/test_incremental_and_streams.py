@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import shutil
-import urllib.parse
 
 from pyspark.sql import functions as F
 
@@ -24,8 +23,7 @@ def test_incremental_resumes_without_gaps_or_repeats(spark, small, tmp_path):
     # A first run stops after two files.
     assert incremental.run_incremental(lines, out, files=files[:2]) == files[:2]
     # A crash after a file's rows were written but before it was recorded as finished.
-    incremental.process_file(lines, files[2], out)
-    shutil.rmtree(os.path.join(out, "_manifest", urllib.parse.quote(files[2], safe="")))
+    incremental.clean_files(lines, [files[2]], out)
     published = incremental.published_orders(spark, out)
     assert published.count() == clean_orders(lines.where(F.col("source_file").isin(files[:2])).select("line_id", "line")).count()
     # The resumed run redoes only unfinished files, in another order.
@@ -126,3 +124,24 @@ def test_packed_stream_drops_copies_with_a_later_arrival(spark, small, tmp_path)
     got = spark.read.parquet(sink)
     expected = packed_feed.clean_packed(distinct_messages(first))
     assert got.count() == got.select("record_id").distinct().count() == expected.count()
+
+
+def test_packed_stream_keeps_messages_that_come_weeks_late(spark, tmp_path):
+    # Made-up messages: the third arrived weeks before the newest but its file comes last.
+    def deliver(name, rows):
+        text = "|".join(["AU", "en", "", "", "AB12", "02Jan16", "", "MEL-SYD"] + [""] * 17)
+        frame = spark.createDataFrame([(i, text, day) for i, day in rows], "record_id long, record string, day string")
+        frame = frame.select("record_id", F.to_timestamp("day").alias("received_at"), "record")
+        frame.coalesce(1).write.parquet(os.path.join(source, name))
+
+    source, sink, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    deliver("a", [(1, "2015-03-01")])
+    deliver("b", [(2, "2015-05-20"), (4, "2015-05-21")])
+
+    def run():
+        packed_feed.start_clean_feed(packed_feed.feed_stream(spark, source + "/*", 1), sink, ck).awaitTermination()
+
+    run()
+    deliver("c", [(3, "2015-04-02"), (1, "2015-06-30"), (4, "2015-05-21")])
+    run()
+    assert sorted(r.record_id for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4]
