@@ -9,23 +9,36 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable
 
 #: Words whose ids a task keeps; further ones are encoded each time they occur.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_200_000
 
 _RUN = re.compile(r" \s|\s ")
 _LONE_CONTROL = re.compile("[\x1c-\x1f]")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Words(dict):
     """Ids of words as little-endian unsigned 32-bit integers."""
 
     def __init__(self, ids, before: str):
         self._ids, self._before = ids, before
+        self._marks = {mark: ids(mark) for mark in ".,;:!?"}
+        self._folds_case = ids("A") == ids("a")
 
     def __missing__(self, word: str) -> bytes:
-        found = self._ids(self._before + word)
+        # Tokens end between a letter and a mark, so the word before the mark may be known.
+        if word[-1:] in self._marks and word[-2:-1].isalpha():
+            found = self[word[:-1]] + self._marks[word[-1]]
+        elif self._folds_case and word.isascii() and word != word.lower():
+            found = self[word.lower()]
+        else:
+            found = self._ids(self._before + word)
         if len(self) < KEPT_WORDS:
             self[word] = found
         return found
@@ -40,12 +53,11 @@ class Encoder:
 
     def __init__(self, path: str, keeps_spaces: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        import numpy as np
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self._whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self._whole = lambda text: _packed(tokenizer.encode(text, add_special_tokens=False).ids)
         self._first = _Words(self._whole, "")
         self._later = _Words(self._whole, " ") if keeps_spaces else self._first
         self._keeps_spaces = keeps_spaces
