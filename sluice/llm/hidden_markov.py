@@ -36,7 +36,7 @@ FREQUENT_WORDS = 16_384
 #: Classes of rare words, by a hash of the last bytes.
 CLASSES = 2_048
 CLASS_BYTES = 3
-#: Texts of the first rounds, which only find a starting point.
+#: Texts of the first rounds, about; those only find a starting point.
 STARTING_TEXTS = 1_000
 STARTING_ROUNDS = 8
 #: Rounds over all training texts.
@@ -196,9 +196,22 @@ def count_words(texts: DataFrame, classes: int = CLASSES) -> DataFrame:
     return counted.groupBy("word").agg(F.first("kind").alias("kind"), F.sum("n").alias("n")).checkpoint()
 
 
+def _frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The end of a text, and the words over the lowest frequency that no more than ``most`` words reach."""
+    level = F.floor(F.log2("n") * 16)
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    words, lowest = 0, None
+    for row in levels:
+        words += row["count"]
+        if words > most:
+            break
+        lowest = row["level"]
+    return counts.where(F.coalesce(level >= F.lit(lowest), F.lit(False)) | (F.col("word") == END))
+
+
 def fit(texts: DataFrame, counts: DataFrame, states: int = STATES, frequent: int = FREQUENT_WORDS, classes: int = CLASSES, rounds: int = ROUNDS) -> Model:
     """Train on the ``text`` column of ``texts``, whose words ``counts`` holds."""
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas().sort_values("word")
+    top = _frequent_words(counts, frequent).toPandas().sort_values("word")
     by_class = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().set_index("kind")
     class_tokens, class_words = np.zeros(classes), np.zeros(classes)
     class_tokens[by_class.index], class_words[by_class.index] = by_class["n"], by_class["words"]
@@ -212,8 +225,10 @@ def fit(texts: DataFrame, counts: DataFrame, states: int = STATES, frequent: int
     model.emits = _overall(model)[:, None] * np.random.default_rng(5).uniform(0.5, 1.5, (len(top) + classes, states))
     model.emits /= model.emits.sum(axis=0)
     if tokens:
-        order = F.xxhash64("text")
-        sample = texts.select("text").orderBy(order).limit(STARTING_TEXTS).repartition(8).checkpoint()
+        ends = counts.where(F.col("word") == END).first()["n"]  # one for each text
+        sample = texts.select("text").sample(min(1.0, STARTING_TEXTS / ends), seed=5).repartition(8).checkpoint()
+        if sample.isEmpty():
+            sample = texts
         for _ in range(STARTING_ROUNDS):
             model = _round(sample, model)
         for _ in range(rounds):

@@ -23,13 +23,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.sampling import about
 from sluice.tables import ship_package
 
 #: Length of the vectors.
 DIMENSIONS = 2048
 #: Letter vectors in the codebook, a power of two. Latin letters have one each, others share the rest; 0 parts words.
 LETTERS = 128
-#: Labelled texts the prototypes are bundled from, at most; those with the smallest hash of their id.
+#: Labelled texts the prototypes are bundled from, about; picked by the hash of their id.
 TRAINING_ROWS = 20_000
 #: Characters worked on at once; a longer text is worked on alone.
 CHUNK = 1 << 21
@@ -93,15 +94,13 @@ def _letter_vectors() -> np.ndarray:
 def fit_profiles(texts: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     """A prototype of unit length per language of ``texts`` (``doc_id, text, lang``).
 
-    At most ``rows`` labelled texts are bundled. What all languages share is taken off, so
-    cosines compare what sets them apart. Rows with a null language or text are skipped.
+    About ``rows`` labelled texts are bundled. What all languages share is taken off, so
+    cosines compare what sets them apart. Rows with a null language are skipped.
     """
     ship_package(texts.sparkSession)
-    labelled = texts.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    picked = labelled.select(F.xxhash64("doc_id").alias("_order")).orderBy("_order").limit(rows)
-    last = picked.agg(F.max("_order")).first()[0]
+    labelled = texts.where(F.col("lang").isNotNull())
     counts = (
-        labelled.where(F.xxhash64("doc_id") <= F.lit(last))
+        labelled.where(about(rows, labelled.count(), "doc_id"))
         .select("lang", "text")
         .mapInPandas(_counts, "lang string, triple int, n long")
         .groupBy("lang", "triple")

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.sampling import about
 from sluice.llm.words import SPACES, split_words
 from sluice.operators.graph import linked_components
 from sluice.tables import checkpoint_dir, ship_package
@@ -33,7 +34,7 @@ SHINGLE_WORDS = 3
 HASH_SEED = 42
 #: Fingerprints link at up to this many differing bits; the two half trees cover no more than three.
 MAX_BITS = 3
-#: Fingerprints the top of a tree is built from, and the shards that it deals into.
+#: Fingerprints the top of a tree is built from, about, and the shards that it deals into.
 SAMPLE = 8_192
 SHARDS = 256
 #: Points in a leaf that are compared with every visitor.
@@ -225,7 +226,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shards: int = SHARDS
         raise ValueError("the half trees find partners within three bits at most")
     spark = prints.sparkSession
     ship_package(spark)
-    sample = prints.select("print").orderBy(F.xxhash64("print")).limit(SAMPLE).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
+    sample = prints.select("print").where(about(SAMPLE, prints.count(), "print")).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
     tops = [build_top(sample, half, shards) for half in HALVES]
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
