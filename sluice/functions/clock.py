@@ -24,9 +24,9 @@ def to_wall_clock(instant: Column, tz: str = KUALA_LUMPUR) -> Column:
 
 
 def instant(as_of: dt.datetime | str | None = None) -> Column:
-    """A constant instant: ``as_of`` if given (naive values are UTC), else the query start."""
+    """A constant instant: ``as_of`` if given (naive values are UTC), else the time of this call."""
     if as_of is None:
-        return F.current_timestamp()
+        as_of = dt.datetime.now(dt.timezone.utc)
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
     if as_of.tzinfo is None:

@@ -31,6 +31,8 @@ def with_row_index(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    # The range exchange reads its input twice, first to sample the bounds.
+    df = df.checkpoint()
     # Without an explicit count the range exchange follows the session's shuffle setting
     # and adaptive execution may merge small neighbouring ranges; merged ranges stay in
     # key order, so partition number and position still give the global order.

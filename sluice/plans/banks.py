@@ -164,7 +164,7 @@ def bank_closures_by_state_year_job(spark: SparkSession, tables_dir: str) -> Dat
     return bank_closures_by_state_year(_rows(spark, tables_dir))
 
 
-def run_bank_report(spark: SparkSession, tables_dir: str, out_dir: str, as_of=None, page_size: int = 50) -> None:
+def run_bank_report(spark: SparkSession, tables_dir: str, out_dir: str, as_of=None, page_size: int = 50, sort: bool = True) -> None:
     """Build the report once (checkpointed numbering) and publish its HTML pages."""
-    report = bank_report(_rows(spark, tables_dir), as_of)
+    report = bank_report(_rows(spark, tables_dir), as_of, sort=sort)
     publish_report_pages(bank_report_pages(report, page_size), os.path.join(out_dir, "pages"))

@@ -28,6 +28,7 @@ from sluice.functions.rules import (
 )
 from sluice.functions.text import count_char, fold_digits, is_numeric, lower_text, null_tokens
 from sluice.operators.aggregates import positional_profile, top_n, unpivot_sums, value_profile
+from sluice.operators.columns import nan_to_null
 from sluice.operators.row_index import with_row_index
 from sluice.sinks import write_json_lines
 from sluice.sources.delimited import (
@@ -152,8 +153,37 @@ def clean_orders(lines: DataFrame, **options) -> DataFrame:
 
 
 def publish_clean_orders(cleaned: DataFrame, path: str) -> None:
-    """Write cleaned orders as JSON Lines with null fields written out, replacing ``path``."""
-    write_json_lines(cleaned, path)
+    """Write cleaned orders as JSON Lines with null fields written out, replacing ``path``.
+
+    NaN, which stands for a missing number, is written as null too.
+    """
+    write_json_lines(nan_to_null(cleaned), path)
+
+
+# Positions of the fields that repeat a booking's departure date, most trusted first.
+DEPARTURE_DATE_FIELDS = (0, 6, 20)
+
+
+def recover_departure_dates(lines: DataFrame) -> DataFrame:
+    """Departure date per booking from the first field that gives one, with that field's
+    position, and whether two of the fields give different dates."""
+    fields = routed(read_delimited(lines))
+    texts = fields.select("line_id", *[date_text(F.col(field_name(i))).alias(f"_t{i}") for i in DEPARTURE_DATE_FIELDS])
+    dates = texts.select("line_id", *[parse_date_text(F.col(f"_t{i}")).alias(f"_d{i}") for i in DEPARTURE_DATE_FIELDS])
+    found = [F.col(f"_d{i}") for i in DEPARTURE_DATE_FIELDS]
+    # greatest and least skip nulls, so they differ only where two known dates do.
+    return dates.select(
+        "line_id",
+        F.coalesce(*found).alias("departure_date"),
+        F.coalesce(*[F.when(d.isNotNull(), i) for d, i in zip(found, DEPARTURE_DATE_FIELDS)]).alias("source_field"),
+        F.coalesce(F.greatest(*found) != F.least(*found), F.lit(False)).alias("conflict"),
+    )
+
+
+def publish_departure_dates(recovered: DataFrame, path: str) -> None:
+    """Write recovered dates as Parquet, replacing ``path``; bookings whose dates disagree
+    are set aside in the folder ``conflict=true``."""
+    recovered.write.mode("overwrite").partitionBy("conflict").parquet(path)
 
 
 # ---------------------------------------------------------------------------------------
@@ -373,6 +403,23 @@ def airport_pair_counts(cleaned: DataFrame) -> DataFrame:
     return agg.select("departure_loc_code", "origin_loc_code", "bookings", "return_bookings", share.alias("return_share"))
 
 
+def leg_traffic(cleaned: DataFrame) -> DataFrame:
+    """Bookings and passengers per flight leg, each two neighbouring stops of a route.
+
+    Bookings are summed per route first, so only distinct routes are split into legs.
+    """
+    stops = F.filter(F.split("destination_route", "-"), lambda stop: stop != "")
+    routes = orders_by_route(cleaned).select(stops.alias("_stops"), "bookings", "passengers")
+    legs = F.transform(
+        F.slice("_stops", F.lit(2), F.size("_stops")),
+        lambda stop, i: F.struct(F.get("_stops", i).alias("from_stop"), stop.alias("to_stop")),
+    )
+    flown = routes.select(F.inline(legs), "bookings", "passengers")
+    return flown.groupBy("from_stop", "to_stop").agg(
+        F.sum("bookings").alias("bookings"), _sum_or_null("passengers").alias("passengers")
+    )
+
+
 # Cleaned column and the positional field it is computed from.
 RULE_COLUMNS = {
     "departure_date": 0,
@@ -525,6 +572,7 @@ route_dash_counts_job = _profile_job(route_dash_counts)
 fold_digits_job = _profile_job(fold_digit_fields)
 numeric_values_job = _profile_job(numeric_values)
 cleaning_quality_report_job = _profile_job(cleaning_quality_report)
+recover_departure_dates_job = _profile_job(recover_departure_dates)
 
 
 def _report_job(fn: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -551,6 +599,11 @@ order_volume_by_departure_month_job = _report_job(order_volume_by_departure_mont
 airport_pair_counts_job = _report_job(airport_pair_counts)
 
 
+def leg_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic per leg, whatever the case in which routes were written."""
+    return leg_traffic(_cleaned(spark, tables_dir, upper_codes=True))
+
+
 # ---------------------------------------------------------------------------------------
 # Caller-supplied logic over the order fields.
 

@@ -20,12 +20,14 @@ from sluice.operators.graph import connected_components
 from sluice.operators.latest import latest_by, merge_latest
 from sluice.sinks import write_csv, write_partitioned
 from sluice.sources.responses import (
+    UNUSABLE,
     classify_responses,
     decode_user_records,
     land_user_records,
+    read_user_objects,
     with_outcome,
 )
-from sluice.tables import read_table
+from sluice.tables import checkpoint_dir, read_table
 
 RECORD_COLUMNS = (
     "response_id",
@@ -50,15 +52,17 @@ PROFILE_ORDER = ("fetched_at", "response_id", "pos")
 def land(responses: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
     """Decode the usable responses once and write the records; write unusable responses,
     with their outcome, to a quarantine folder. Returns the landed records."""
-    classified = with_outcome(responses).cache()
-    try:
-        records = decode_user_records(classified, keep=("response_id", "fetched_at"))
-        records.write.mode("overwrite").parquet(records_path)
-        bad = classified.where(F.col("outcome").isin("missing", "invalid", "error")).drop("_results", "n_records")
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    return responses.sparkSession.read.parquet(records_path)
+    checkpoint_dir(responses.sparkSession)
+    return land_classified(with_outcome(responses).checkpoint(), records_path, quarantine_path)
+
+
+def land_classified(classified: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
+    """``land`` for responses that went through ``with_outcome`` and were stored since."""
+    records = decode_user_records(classified, keep=("response_id", "fetched_at"))
+    records.write.mode("overwrite").parquet(records_path)
+    bad = classified.where(F.col("outcome").isin(*UNUSABLE)).drop("_results", "n_records")
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    return classified.sparkSession.read.parquet(records_path)
 
 
 def user_records(responses: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def publish_provider_counts(counts: DataFrame, path: str) -> None:
 
 
 def profile_export(records: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Flat profiles with ``current_time``: ``as_of`` (default: query start) as Kuala
+    """Flat profiles with ``current_time``: ``as_of`` (default: now) as Kuala
     Lumpur wall-clock time."""
     return records.select(*PROFILE_COLUMNS, stamp_now(as_of).alias("current_time"))
 
@@ -196,6 +200,11 @@ def land_user_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _records(spark, tables_dir)
 
 
+def read_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User records with their nested name and location objects."""
+    return read_user_objects(_responses(spark, tables_dir))
+
+
 def provider_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return provider_counts(_records(spark, tables_dir))
 
@@ -247,5 +256,9 @@ def run_user_exports(spark: SparkSession, tables_dir: str, out_dir: str, as_of=N
         os.path.join(out_dir, "user_records"),
         os.path.join(out_dir, "quarantine"),
     )
+    publish_user_reports(records, out_dir, as_of)
+
+
+def publish_user_reports(records: DataFrame, out_dir: str, as_of=None) -> None:
     publish_provider_counts(provider_counts(records), os.path.join(out_dir, "provider_counts"))
     publish_profiles(profile_export(records, as_of), os.path.join(out_dir, "profiles"))

@@ -1,7 +1,7 @@
 """User API responses: validate each body, then decode its user records.
 
-A body is parsed once into a VARIANT; the user fields are then read by path with
-declared types. Integer fields accept JSON integers only, so a quoted number gives
+The elements of ``results`` are parsed once into VARIANTs; the user fields are then read
+by path with declared types. Integer fields accept JSON integers only, so a quoted number gives
 null for that field alone, and an element without a user object is skipped without
 affecting its neighbours.
 
@@ -49,6 +49,14 @@ USER_FIELDS: tuple[UserField, ...] = (
 )
 
 
+# The parts of the nested objects that are kept when records are read as they are.
+NAME_FIELDS = tuple(UserField(part, f"$.name.{part}", "string") for part in ("title", "first", "last"))
+LOCATION_FIELDS = (
+    *(UserField(part, f"$.location.{part}", "string") for part in ("street", "city", "state")),
+    UserField("zip", "$.location.zip", "bigint"),
+)
+
+
 def _is_single_json_value(body: Column) -> Column:
     # As a member of an object with another one behind it, a body that is cut off, or that
     # carries on after its value, changes the object's keys or breaks it.
@@ -56,14 +64,23 @@ def _is_single_json_value(body: Column) -> Column:
     return F.json_object_keys(wrapped) == F.array(F.lit("value"), F.lit("~end~"))
 
 
+def _results(body: Column) -> Column:
+    """The elements of ``results``, however long their texts are.
+
+    An object that repeats a key cannot be held as a VARIANT. Only in bodies with such an
+    object each element is parsed for itself, so that its neighbours are kept.
+    """
+
+    def elements(type: str) -> Column:
+        return F.from_json(body, f"results array<{type}>", {"maxStringLen": str(2**31 - 1)})["results"]
+
+    return F.coalesce(elements("variant"), F.transform(elements("string"), F.try_parse_json))
+
+
 def with_outcome(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``outcome``, ``n_records`` and ``_results`` (ARRAY<VARIANT>, null unless usable)."""
     body = F.col(body_col)
-    parsed = responses.withColumn("_v", F.try_parse_json(body))
-    results = F.try_variant_get(F.col("_v"), "$.results", "array<variant>")
-    parsed = parsed.withColumn("_valid", _is_single_json_value(body) & F.col("_v").isNotNull()).withColumn(
-        "_results", results
-    )
+    parsed = responses.withColumn("_valid", _is_single_json_value(body)).withColumn("_results", _results(body))
     outcome = (
         F.when(body.isNull(), MISSING)
         .when(~F.coalesce(F.col("_valid"), F.lit(False)), INVALID)
@@ -72,7 +89,7 @@ def with_outcome(responses: DataFrame, body_col: str = "body") -> DataFrame:
         .otherwise(OK)
     )
     n = F.when(outcome == OK, F.size("_results")).otherwise(0).cast("bigint")
-    return parsed.withColumn("outcome", outcome).withColumn("n_records", n).drop("_v", "_valid")
+    return parsed.withColumn("outcome", outcome).withColumn("n_records", n).drop("_valid")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -95,6 +112,17 @@ def user_columns(user: Column, fields: Sequence[UserField] = USER_FIELDS) -> lis
     return out
 
 
+def _is_object(v: Column) -> Column:
+    return F.schema_of_variant(v).startswith("OBJECT")
+
+
+def _user_objects(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep``, ``pos`` and the user object ``_u`` of every element that holds one."""
+    usable = responses.where(F.col("outcome") == OK).select(*keep, F.posexplode("_results").alias("pos", "_e"))
+    users = usable.select(*keep, F.col("pos").cast("int").alias("pos"), F.variant_get(F.col("_e"), "$.user", "variant").alias("_u"))
+    return users.where(_is_object(F.col("_u")))
+
+
 def decode_user_records(
     responses: DataFrame, keep: Sequence[str] = ("response_id",), fields: Sequence[UserField] = USER_FIELDS
 ) -> DataFrame:
@@ -102,10 +130,34 @@ def decode_user_records(
 
     Expects the output of ``with_outcome``; only ``ok`` responses contribute.
     """
-    usable = responses.where(F.col("outcome") == OK).select(*keep, F.posexplode("_results").alias("pos", "_e"))
-    users = usable.select(*keep, F.col("pos").cast("int").alias("pos"), F.variant_get(F.col("_e"), "$.user", "variant").alias("_u"))
-    users = users.where(F.schema_of_variant(F.col("_u")).startswith("OBJECT"))
-    return users.select(*keep, "pos", *user_columns(F.col("_u"), fields))
+    return _user_objects(responses, keep).select(*keep, "pos", *user_columns(F.col("_u"), fields))
+
+
+def read_user_objects(responses: DataFrame, keep: Sequence[str] = ("response_id",)) -> DataFrame:
+    """User records with ``name`` and ``location`` kept as nested objects.
+
+    A nested object that is missing or null is null as a whole.
+    """
+    cols = list(dict.fromkeys([*keep, "body"]))
+    users = _user_objects(with_outcome(responses.select(*cols)), keep)
+    user = F.col("_u")
+
+    def nested(name: str, fields: Sequence[UserField]) -> Column:
+        return F.when(_is_object(F.variant_get(user, f"$.{name}", "variant")), F.struct(*user_columns(user, fields))).alias(name)
+
+    def flat(*names: str, type: str = "string") -> list[Column]:
+        return user_columns(user, [UserField(n, f"$.{n}", type) for n in names])
+
+    return users.select(
+        *keep,
+        "pos",
+        *flat("gender"),
+        nested("name", NAME_FIELDS),
+        nested("location", LOCATION_FIELDS),
+        *flat("email", "username"),
+        *flat("registered", "dob", type="bigint"),
+        *flat("phone", "cell"),
+    )
 
 
 def land_user_records(responses: DataFrame, keep: Sequence[str] = ("response_id",)) -> DataFrame:
