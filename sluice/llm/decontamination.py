@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.words import NOT_LETTERS, mix, split_words
+from sluice.llm.words import NOT_LETTERS, shingles, split_words
 from sluice.tables import ship_package
 
 #: The usual BM25 constants: saturation of repeated words and weight of an item's length.
@@ -44,15 +44,6 @@ def _word_codes(texts: list[str | None]) -> list[np.ndarray]:
     return [c for w in split_words(encoded, NOT_LETTERS) for c in np.split(w.codes(), w.bounds[1:-1])]
 
 
-def shingles(codes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """One code per run of ``size`` words; the whole sequence where it is shorter."""
-    size = min(size, len(codes))
-    total = np.zeros(max(len(codes) - size + 1, 0) if size else 0, np.uint64)
-    for k in range(size):
-        total = mix(total * np.uint64(3) + codes[k : len(codes) - size + 1 + k])
-    return total
-
-
 @dataclass
 class Index:
     """Postings of term ``t`` are ``bounds[t]:bounds[t + 1]``, in order of ``items``."""
@@ -176,10 +167,10 @@ def _matches(index: Index, texts: pd.Series, min_score: float, min_overlap: floa
             i = int(np.searchsorted(first, p, side="right")) - 1
             begin, end = words.bounds[i] + max(p - first[i] - 1, 0) * step, words.bounds[i] + (p - first[i] + 1) * step
             here = codes[begin : min(end, words.bounds[i + 1])]
-            runs = shingles(here)
+            runs = shingles(here, SHINGLE_WORDS)
             for item, score in search(index, term[slice(*np.searchsorted(passage, [p, p + 1]))], min_score):
                 question, answer = index.questions[item], index.answers[item]
-                overlaps = _share(shingles(question), runs if len(question) >= SHINGLE_WORDS else shingles(here, len(question))), _share(answer, here)
+                overlaps = _share(shingles(question, SHINGLE_WORDS), runs if len(question) >= SHINGLE_WORDS else shingles(here, len(question))), _share(answer, here)
                 if min(overlaps) >= min_overlap:
                     best[i, item] = max(best.get((i, item), (0.0, 0.0, 0.0)), (score, *overlaps))
         yield from ((words.first + i, item, *found) for (i, item), found in best.items())

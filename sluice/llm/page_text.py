@@ -1,9 +1,13 @@
 """Main text of web pages, with what a host repeats from page to page taken out.
 
-Menus, notices and footers come back on page after page of a host. The words and tags of a
-host's pages are laid end to end, all suffixes are sorted, and neighbours in that order
-that begin alike on different pages show the repeated runs. Words that such runs cover are
-boilerplate; what is left of a block is the page's own.
+Menus, notices and footers come back on page after page of a host. Every task lays the words
+and tags of its pages end to end and sorts all suffixes; neighbours in that order that begin
+alike show which runs repeat. The tasks' sorted runs are then merged by Spark, so a run counts
+as repeated wherever the host's pages lie. Words that such runs cover are boilerplate; what is
+left of a block is the page's own.
+
+Suffixes are compared by their first few tokens only: a longer repeated run is covered by the
+short ones that begin at each of its tokens.
 
 What a page marks as its article is its own word even where pages quote each other, so it
 stays out of the comparison and is kept whole. And what is marked as a menu, advert, form
@@ -23,12 +27,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.tables import ship_package
+from sluice.llm.words import SPACES, mix, shingles, split_words
+from sluice.tables import checkpoint_dir, ship_package
 
 #: Words and tags in a row that must repeat on another page, a power of two.
 MIN_RUN = 8
-#: Pages of one host that are compared at once.
-PAGES_AT_ONCE = 512
 
 ARTICLE_TAGS = frozenset("article main".split())
 DROPPED_TAGS = frozenset("nav footer aside form dialog menu".split())
@@ -114,31 +117,64 @@ def blocks_of(html: str | None) -> list[Block]:
     return [b for b in blocks if b.words]
 
 
-def repeated(pages: list[list[str]], run: int = MIN_RUN) -> list[np.ndarray]:
-    """Per page, which of its tokens lie in a run of ``run`` tokens that another page has too."""
-    lengths = np.array([len(p) for p in pages])
-    numbers: dict[str, int] = {}
-    tokens = np.array([numbers.setdefault(t, len(numbers)) for p in pages for t in (*p, None) if t is not None] or [0], np.int64)
-    page = np.repeat(np.arange(len(pages)), lengths)
-    tokens = tokens[: len(page)]
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(page))  # tokens up to the page's end
-    # Suffixes ranked by their first token, then by twice as many tokens each time.
-    rank, width = tokens, 1
-    while width < run:
-        ahead = np.where(left > width, np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))[: len(rank)] + 1, 0)
-        rank = np.unique(rank * (len(rank) + len(numbers) + 2) + ahead, return_inverse=True)[1]
+def sorted_runs(tokens: np.ndarray, left: np.ndarray, run: int = MIN_RUN) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in the order of their first ``run`` tokens, and where in that order another run begins.
+
+    ``left`` counts the tokens up to the end of a token's page; suffixes shorter than
+    ``run`` are left out.
+    """
+    rank, width = np.unique(tokens, return_inverse=True)[1], 1
+    while width < run:  # ranked by their first token, then by twice as many tokens each time
+        ahead = np.where(left > width, np.append(rank[width:], np.zeros(width, np.int64))[: len(rank)] + 1, 0)
+        rank = np.unique(rank * (len(rank) + 1) + ahead, return_inverse=True)[1]
         width *= 2
-    order = np.lexsort((page, rank))
-    same = (rank[order][1:] == rank[order][:-1])
-    group = np.append(0, np.cumsum(~same)) if len(order) else np.zeros(0, int)
-    pages_apart = np.zeros(group[-1] + 1 if len(group) else 0, bool)
-    pages_apart[group[1:][same & (page[order][1:] != page[order][:-1])]] = True
-    begins = np.zeros(len(page) + 1, np.int64)
-    hit = order[pages_apart[group]] if len(order) else order
-    hit = hit[left[hit] >= run]
-    np.add.at(begins, hit, 1)
-    np.add.at(begins, hit + run, -1)
-    return np.split(np.cumsum(begins[:-1]) > 0, np.cumsum(lengths)[:-1])
+    order = np.argsort(rank, kind="stable")
+    order = order[left[order] >= run]
+    return order, np.flatnonzero(np.diff(rank[order], prepend=-1))
+
+
+def _outside(blocks: list[Block]) -> bytes:
+    """The words and tags of a page outside of its article."""
+    return " ".join(t for b in blocks if b.zone != "article" for t in (f"<{b.tag}>", *b.words)).encode()
+
+
+def _open_words(blocks: list[Block]) -> list[bool]:
+    """Per token outside of the article, whether it is a word that only repetition can rule out."""
+    return [x for b in blocks if b.zone != "article" for x in (False, *[b.zone == ""] * len(b.words))]
+
+
+def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each run of a task's pages once, with the lowest and highest page that has it; and the runs in each page's open words."""
+    for batch in batches:
+        parsed = [blocks_of(html) for html in batch["html"]]
+        site, page = batch["site"].to_numpy(np.int64).view(np.uint64), batch["page"].to_numpy(np.int64)
+        for words in split_words([_outside(blocks) for blocks in parsed], SPACES):
+            owner = words.texts()
+            tokens = mix(words.codes() ^ site[owner])  # the same word of another host is another token
+            order, begins = sorted_runs(tokens, words.bounds[owner - words.first + 1] - np.arange(len(owner)))
+            if not len(order):
+                continue
+            run, pages = shingles(tokens, MIN_RUN).view(np.int64), page[owner[order]]
+            low, high = np.minimum.reduceat(pages, begins), np.maximum.reduceat(pages, begins)
+            yield pd.DataFrame({"run": run[order[begins]], "low": low, "high": high, "page": None, "repeats": None})
+            open_words = np.cumsum([0, *(x for blocks in parsed[words.first : words.first + len(words.bounds) - 1] for x in _open_words(blocks))])
+            repeats = np.repeat(low < high, np.diff(begins, append=len(order)))
+            some = open_words[order + MIN_RUN] > open_words[order]
+            yield pd.DataFrame({"run": run[order[some]], "low": None, "high": None, "page": pages[some], "repeats": repeats[some]})
+
+
+def repeated_runs(pages: DataFrame) -> DataFrame:
+    """``page`` and ``runs``: the runs in a page's open words that another page of its ``site`` has too.
+
+    ``pages`` holds ``page`` (a number per page), ``site`` and ``html``. A run that a task
+    meets on several pages needs no look at other tasks, so the merge gets a menu that all
+    pages share once per task. Written to the checkpoint folder.
+    """
+    checkpoint_dir(pages.sparkSession)
+    found = pages.select("page", "site", "html").mapInPandas(_find_runs, "run long, low long, high long, page long, repeats boolean").checkpoint()
+    shared = found.groupBy("run").agg((F.min("low") < F.max("high")).alias("_shared")).where("_shared").select("run")
+    near, far = found.where("repeats").select("page", "run"), found.where("not repeats").select("page", "run").join(shared, "run").select("page", "run")
+    return near.union(far).groupBy("page").agg(F.collect_set("run").alias("runs"))
 
 
 def _own_words(covered: np.ndarray, run: int = MIN_RUN) -> np.ndarray:
@@ -152,48 +188,52 @@ def _own_words(covered: np.ndarray, run: int = MIN_RUN) -> np.ndarray:
     return own
 
 
-def main_texts(pages: list[str | None]) -> list[str]:
-    """The main texts of pages of one host."""
-    parsed = [blocks_of(html) for html in pages]
-    streams = [[t for b in blocks if b.zone != "article" for t in (f"<{b.tag}>", *b.words)] for blocks in parsed]
-    texts = []
-    for blocks, covered in zip(parsed, repeated(streams)):
-        kept, at = [], 0
-        for block in blocks:
-            words = block.words
-            if block.zone != "article":
-                own = _own_words(covered[at + 1 : at + 1 + len(words)])
-                at += 1 + len(words)
-                words = [w for w, mine in zip(words, own) if mine and block.zone != "dropped"]
-            if words:
-                kept.append(" ".join(words))
-        texts.append(" ".join(kept))
-    return texts
+def _covered(blocks: list[Block], site: int, runs: np.ndarray) -> np.ndarray:
+    """Which tokens outside of the article lie in one of ``runs``."""
+    words = next(split_words([_outside(blocks)], SPACES))
+    tokens = mix(words.codes() ^ np.array([site], np.int64).view(np.uint64))
+    begins = np.flatnonzero(np.isin(shingles(tokens, MIN_RUN).view(np.int64), runs))
+    edges = np.zeros(len(tokens) + MIN_RUN + 1, np.int64)
+    edges[begins] += 1
+    edges[begins + MIN_RUN] -= 1
+    return np.cumsum(edges)[: len(tokens)] > 0
+
+
+def main_text(html: str | None, site: int = 0, runs: np.ndarray | None = None) -> str:
+    """A page's main text, given the ``runs`` that its ``site`` repeats."""
+    blocks = blocks_of(html)
+    covered = None if runs is None else _covered(blocks, site, runs)
+    kept, at = [], 0
+    for block in blocks:
+        words = block.words
+        if block.zone != "article":
+            begin, at = at + 1, at + 1 + len(words)
+            if block.zone == "dropped":
+                continue
+            if covered is not None:
+                words = [w for w, own in zip(words, _own_words(covered[begin:at])) if own]
+        kept += words
+    return " ".join(kept)
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
-    Pages are sorted by host, so a host with a large share of all pages is spread over
-    many tasks, each of which compares a few hundred of its pages at a time. A null page
-    has an empty text. Pages without a host are not compared with each other; neither are
-    rows that repeat a ``page_id``, which count as one page.
+    A null page has an empty text. Pages without a host are not compared with each other.
+    Rows that are equal in all three columns count as one page.
     """
     ship_package(pages.sparkSession)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for host, rows in batch.groupby("host", sort=False):
-                step = PAGES_AT_ONCE if host else 1
-                for at in range(0, len(rows), step):
-                    some = rows.iloc[at : at + step]
-                    texts = main_texts(list(some["html"]))
-                    yield pd.DataFrame({"page_id": some["page_id"], "url": some["url"], "text": texts, "n_chars": [len(t) for t in texts]})
+            texts = [main_text(*row) for row in zip(batch["html"], batch["site"], batch["runs"])]
+            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
+    rows = pages.select("page_id", "url", "html", F.xxhash64(host).alias("site"), F.xxhash64("page_id", "url", "html").alias("page"))
+    runs = repeated_runs(rows.where(host != "")).withColumnRenamed("page", "_page")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.repartitionByRange("host", "page_id").sortWithinPartitions("host", "page_id").mapInPandas(
+    return rows.join(runs, F.col("page") == F.col("_page"), "left").select("page_id", "url", "html", "site", "runs").mapInPandas(
         extract, f"page_id {kind}, url string, text string, n_chars long"
     )
 

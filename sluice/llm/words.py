@@ -33,6 +33,15 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(32))
 
 
+def shingles(codes: np.ndarray, size: int) -> np.ndarray:
+    """One code per run of ``size`` words; the whole sequence where it is shorter."""
+    size = min(size, len(codes))
+    total = np.zeros(max(len(codes) - size + 1, 0) if size else 0, np.uint64)
+    for k in range(size):
+        total = mix(total * np.uint64(3) + codes[k : len(codes) - size + 1 + k])
+    return total
+
+
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverse
     if len(_powers) < size:

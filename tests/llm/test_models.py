@@ -111,6 +111,30 @@ def test_main_text(spark):
     assert [got[k][0] for k in range(3)] == [f"own & {k}!" for k in range(3)]
 
 
+def test_runs_repeat_across_tasks_and_match_brute_force(spark, words):
+    rng = random.Random(10)
+    notices = [" ".join(rng.choices(words, k=k)) for k in (7, 8, 30)]
+    rows = []
+    for k in range(24):
+        parts = [" ".join(rng.choices(words, k=rng.randint(1, 12))), rng.choice(notices)]
+        rows.append((k, f"http://{'ab'[k % 2]}.example/{k}", "".join(f"<p>{x}</p>" for x in parts)))
+    rows.append((24, "http://c.example/", f"<p>{notices[2]}</p>"))  # the only page of its host
+
+    def tokens(html):
+        return html.replace("<p>", " <p> ").replace("</p>", " </p> ").split()
+
+    def runs(row):
+        t = tokens(row[2])
+        return {(row[1][7], *t[i : i + 8]) for i in range(len(t) - 7)}
+
+    seen = collections.Counter(r for row in rows for r in runs(row))
+    got = {r.page_id: r.text for r in page_text.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(25)).collect()}
+    for page, url, html in rows:
+        t = [x for x in tokens(html.replace("</p><p>", "</p> <p>"))]
+        lost = {j for i in range(len(t) - 7) if seen[(url[7], *t[i : i + 8])] > 1 for j in range(i, i + 8)}
+        assert got[page].split() == [x for j, x in enumerate(t) if j not in lost and x[0] != "<"]
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.toxicity_scores(nothing, labels).count() == toxicity.drop_toxic(nothing, labels).count() == 0
