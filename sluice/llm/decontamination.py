@@ -211,7 +211,11 @@ def as_items(benchmark: DataFrame, answer_words: int = ANSWER_WORDS) -> DataFram
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item, with all their columns.
+
+    An id stands for one document: rows that repeat it stay or go together. Rows without an
+    id stay.
+    """
     leaked = find_leaks(documents, as_items(benchmark)).select(F.col("doc_id").alias("_leaked")).distinct()
     return documents.join(leaked.hint("shuffle_hash"), documents["doc_id"] == F.col("_leaked"), "left_anti")
 

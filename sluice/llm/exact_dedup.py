@@ -73,11 +73,17 @@ def mark_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each group of equal texts, all columns kept."""
+    """``documents`` with one row of each group of equal texts, all columns kept.
+
+    Where ids repeat, only the rows with the copied text go. Rows that repeat both the id and
+    the text of the kept row stay, and so do rows without an id in a group that has none.
+    """
     repeated = repeated_texts(documents)
     groups = duplicate_groups(repeated).withColumnRenamed("text_sha256", "_hash")
-    dropped = repeated.join(groups, F.col("text_sha256") == F.col("_hash")).where("doc_id < keep_id").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped.hint("shuffle_hash"), documents["doc_id"] == F.col("_dropped"), "left_anti")
+    dropped = repeated.join(groups, F.col("text_sha256") == F.col("_hash")).where("not doc_id <=> keep_id").select(F.col("doc_id").alias("_dropped"), "_hash")
+    # Not an equality, which would make the hash a join key and have every text hashed.
+    copied = full_hash(documents["text"]).startswith(F.col("_hash"))
+    return documents.join(dropped.hint("shuffle_hash"), documents["doc_id"].eqNullSafe(F.col("_dropped")) & copied, "left_anti")
 
 
 def duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,9 +34,11 @@ SHINGLE_WORDS = 3
 HASH_SEED = 42
 #: Fingerprints link at up to this many differing bits; the two half trees cover no more than three.
 MAX_BITS = 3
-#: Fingerprints the top of a tree is built from, about, and the shards that it deals into.
-SAMPLE = 8_192
+#: Shards that the top of a tree deals into, at least, and fingerprints that call for another one.
 SHARDS = 256
+SHARD_POINTS = 250_000
+#: Fingerprints per shard that the top of a tree is built from, about.
+SAMPLE = 32
 #: Points in a leaf that are compared with every visitor.
 LEAF = 48
 
@@ -216,17 +218,20 @@ def shard_links(points: np.ndarray, own: np.ndarray, half: np.uint64, max_bits:
     return np.unique(links[:, links[0] != links[1]], axis=1)
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shards: int = SHARDS) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shards: int | None = None) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``max_bits`` of each other.
 
     ``prints`` has one row per fingerprint: ``print`` and ``node``, the number that stands
-    for it in the links.
+    for it in the links. ``shards`` is a power of two; by default it grows with the number
+    of fingerprints, so that a task's share does not.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the half trees find partners within three bits at most")
     spark = prints.sparkSession
     ship_package(spark)
-    sample = prints.select("print").where(about(SAMPLE, prints.count(), "print")).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
+    total = prints.count()
+    shards = shards or max(SHARDS, 1 << (total // SHARD_POINTS).bit_length())
+    sample = prints.select("print").where(about(SAMPLE * shards, total, "print")).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
     tops = [build_top(sample, half, shards) for half in HALVES]
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -266,7 +271,11 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with the row of the smallest id of each component, all columns kept."""
+    """``documents`` with the row of the smallest id of each component, all columns kept.
+
+    An id stands for one document: rows that repeat it stay or go together. Rows without an
+    id stay.
+    """
     found = near_duplicates(documents, shingle, max_bits)
     dropped = found.where("doc_id > component_id").select(F.col("doc_id").alias("_dropped"))
     return documents.join(dropped.hint("shuffle_hash"), documents["doc_id"] == F.col("_dropped"), "left_anti")

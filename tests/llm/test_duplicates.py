@@ -38,6 +38,12 @@ def test_texts_that_share_length_and_beginning_are_told_apart(spark):
     assert got == {1: 3, 2: 2, 3: 3}
 
 
+def test_rows_that_repeat_an_id_go_by_their_text(spark):
+    rows = [(1, "a"), (1, "other"), (3, "A"), (None, "a"), (None, "alone"), (4, None), (5, "")]
+    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, "other"), (3, "A"), (None, "alone"), (5, "")}
+
+
 def fingerprint(text):
     words = lowered(text).split()
     codes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []
