@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.functions.dates import normalize_date, normalize_return_date, normalize_time, to_int
 from sluice.functions.rules import promo_flag, ticket_class_code, ticket_type_code, fill_ticket_type
 from sluice.sources.packed import PACKED_LAYOUT, packed_tokens
+from sluice.streaming.published import publish, read_published
 from sluice.tables import staging_path, stream_path, stream_session
 
 #: Files per micro-batch, so that a backlog is worked off in steps.
@@ -104,14 +105,12 @@ def start_clean_feed(
 def start_bookings_by_date(
     feed: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-date bookings current; each micro-batch replaces ``table`` with the full,
-    updated result (the result has one row per date, a bounded size)."""
+    """Keep per-date bookings current; each micro-batch publishes the full, updated result
+    (one row per date, a bounded size), which ``read_published`` reads."""
     counts = bookings_by_departure_date(distinct_feed(feed))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, batch_id: publish(batch, table, batch_id))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -136,4 +135,4 @@ def stream_bookings_by_departure_date_job(spark: SparkSession, tables_dir: str)
     session = stream_session(spark)
     q = start_bookings_by_date(feed_stream(session, _source(tables_dir)), table, os.path.join(work, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(table).select("departure_date", "bookings", "passengers")
+    return read_published(spark, table).select("departure_date", "bookings", "passengers")

@@ -16,14 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.users import provider_counts
 from sluice.sources.responses import UNUSABLE, decode_user_records, with_outcome
+from sluice.streaming.published import publish, read_published
 from sluice.tables import staging_path, stream_path, stream_session
 
+#: Files per micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 100
 
-def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(source))
 
 
@@ -31,10 +33,8 @@ def start_provider_counts(responses: DataFrame, table: str, checkpoint: str, ava
     records = decode_user_records(with_outcome(responses.select("response_id", "body")))
     counts = provider_counts(records)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, batch_id: publish(batch, table, batch_id))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -58,4 +58,4 @@ def stream_provider_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
     )
     counts.awaitTermination()
     quarantine.awaitTermination()
-    return spark.read.parquet(table).select("gender", "email_provider", "count")
+    return read_published(spark, table).select("gender", "email_provider", "count")

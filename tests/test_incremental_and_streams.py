@@ -13,6 +13,7 @@ from sluice.plans.users import provider_counts, user_records
 from sluice.sources.packed import distinct_messages
 from sluice.streaming import incremental, packed_feed
 from sluice.streaming import responses as response_streams
+from sluice.streaming.published import publish, read_published
 
 
 def test_incremental_resumes_without_gaps_or_repeats(spark, small, tmp_path):
@@ -84,7 +85,7 @@ def test_bookings_stream_counts_each_message_once(spark, small, tmp_path):
     packed_feed.start_bookings_by_date(packed_feed.feed_stream(spark, source, 1), table, ck).awaitTermination()
     move_in(paths, source, 3)
     packed_feed.start_bookings_by_date(packed_feed.feed_stream(spark, source, 1), table, ck).awaitTermination()
-    got = spark.read.parquet(table)
+    got = read_published(spark, table)
     expected = packed_feed.bookings_by_departure_date(distinct_messages(feed))
     assert as_multiset(got.collect()) == as_multiset(expected.select(*got.columns).collect())
 
@@ -106,7 +107,7 @@ def test_provider_count_stream_restart(spark, small, tmp_path):
     responses.where(F.col("response_id") >= half).coalesce(1).write.parquet(os.path.join(source, "b"))
     run()
     run()
-    got = spark.read.parquet(table).select("gender", "email_provider", "count")
+    got = read_published(spark, table).select("gender", "email_provider", "count")
     expected = provider_counts(user_records(responses))
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
 
@@ -145,3 +146,10 @@ def test_packed_stream_keeps_messages_that_come_weeks_late(spark, tmp_path):
     deliver("c", [(3, "2015-04-02"), (1, "2015-06-30"), (4, "2015-05-21")])
     run()
     assert sorted(r.record_id for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4]
+
+
+def test_readers_get_the_newest_whole_version(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for version, rows in [(9, [1, 2]), (10, [3]), (10, [3, 4])]:  # the last batch is written twice, as after a crash
+        publish(spark.createDataFrame([(r,) for r in rows], "n int").repartition(3), table, version)
+    assert sorted(r.n for r in read_published(spark, table).collect()) == [3, 4]
