@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Bytes of text that are hashed at once; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15 | 3
@@ -86,7 +86,7 @@ class Words:
 
 
 def split_words(texts: Sequence[bytes], parted_by: np.ndarray, chunk: int = CHUNK_BYTES) -> Iterator[Words]:
-    """Split encoded texts at the bytes marked in ``parted_by``, a few megabytes at a time."""
+    """Split encoded texts at the bytes marked in ``parted_by``, half a megabyte at a time."""
     first = 0
     while first < len(texts):
         last, size = first, 0
