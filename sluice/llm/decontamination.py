@@ -7,14 +7,14 @@ item's score for itself, so one threshold fits short and long items.
 A passage is first bounded: per item, the weights of the item's rarer words that the
 passage has, plus all its common words' weights, is the most it can score. Passages that
 could reach the threshold are searched with block-max WAND, and every item found must
-still share the question's word shingles and the answer's words.
+still share the question's word shingles and, where it has an answer, the answer's words.
 """
 
 from __future__ import annotations
 
 import os
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,17 +31,18 @@ K1, B = 1.2, 0.75
 MIN_SCORE = 0.6
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
-#: Where items have no answer of their own, their last words stand for it.
-ANSWER_WORDS = 5
 #: Postings per block, each with its largest weight.
 BLOCK = 64
 #: Items indexed at once; a larger benchmark is searched in several passes.
 ITEMS_AT_ONCE = 50_000
 
 
+def _encoded(texts: Iterable[str | None]) -> list[bytes]:
+    return [t.lower().encode() if isinstance(t, str) else b"" for t in texts]
+
+
 def _word_codes(texts: list[str | None]) -> list[np.ndarray]:
-    encoded = [t.lower().encode() if isinstance(t, str) else b"" for t in texts]
-    return [c for w in split_words(encoded, NOT_LETTERS) for c in np.split(w.codes(), w.bounds[1:-1])]
+    return [c for w in split_words(_encoded(texts), NOT_LETTERS) for c in np.split(w.codes(), w.bounds[1:-1])]
 
 
 @dataclass
@@ -145,8 +146,7 @@ def _share(part: np.ndarray, whole: np.ndarray) -> float:
 def _matches(index: Index, texts: pd.Series, min_score: float, min_overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
     """(text position, item, score, question overlap, answer overlap), the best passage of each."""
     step = index.longest
-    encoded = [t.lower().encode() if isinstance(t, str) else b"" for t in texts]
-    for words in split_words(encoded, NOT_LETTERS):
+    for words in split_words(_encoded(texts), NOT_LETTERS):
         codes = words.codes()
         at = np.minimum(np.searchsorted(index.terms, codes), len(index.terms) - 1)
         hits = np.flatnonzero(index.terms[at] == codes)
@@ -203,11 +203,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, min_score: float = MIN_SC
     return result
 
 
-def as_items(benchmark: DataFrame, answer_words: int = ANSWER_WORDS) -> DataFrame:
-    """``item_id, question, answer`` from items with one ``text``, whose last words are the answer."""
-    text = F.coalesce("text", F.lit(""))
-    pattern = rf"^([\s\S]*?)((?:\S+\s*){{0,{answer_words}}})$"
-    return benchmark.select("item_id", F.regexp_extract(text, pattern, 1).alias("question"), F.regexp_extract(text, pattern, 2).alias("answer"))
+def as_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id, question, answer`` from items with one ``text``: all of it is the question, and there is no answer to look for."""
+    return benchmark.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

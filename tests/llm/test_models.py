@@ -87,6 +87,17 @@ def test_benchmark_items_are_found(spark, words):
     assert decontamination.drop_leaks(documents, benchmark).count() == 81
 
 
+def test_benchmark_items_with_changed_ends_are_found(spark, words):
+    rng = random.Random(12)
+    item = rng.sample(words, 59)
+    texts = [item[:-2], [*item[:-2], "xa", "xb"], [*item[:-5], "xc", *item[-4:]], item[:30]]
+    documents = spark.createDataFrame([(i, " ".join(["xx", *t, "xy"])) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(documents, decontamination.as_items(benchmark)).collect()} == {0, 1, 2}
+    answered = spark.createDataFrame([(0, " ".join(item[:-5]), " ".join(item[-5:]))], "item_id long, question string, answer string")
+    assert {r.doc_id for r in decontamination.find_leaks(documents, answered).collect()} == {2}
+
+
 def test_search_finds_what_full_scoring_finds(words):
     rng = random.Random(9)
     items = pd.DataFrame([(k, " ".join(rng.choices(words[:60], k=rng.randint(3, 12))), "") for k in range(400)], columns=["item_id", "question", "answer"])
