@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.words import NOT_LETTERS, shingles, split_words
+from sluice.llm.words import NOT_LETTERS, part_letters, shingles, split_words
 from sluice.tables import ship_package
 
 #: The usual BM25 constants: saturation of repeated words and weight of an item's length.
@@ -38,7 +38,7 @@ ITEMS_AT_ONCE = 50_000
 
 
 def _encoded(texts: Iterable[str | None]) -> list[bytes]:
-    return [t.lower().encode() if isinstance(t, str) else b"" for t in texts]
+    return [part_letters(t.lower()).encode() if isinstance(t, str) else b"" for t in texts]
 
 
 def _word_codes(texts: list[str | None]) -> list[np.ndarray]:

@@ -98,6 +98,20 @@ def test_benchmark_items_with_changed_ends_are_found(spark, words):
     assert {r.doc_id for r in decontamination.find_leaks(documents, answered).collect()} == {2}
 
 
+def test_benchmark_items_are_found_in_any_script_and_type(spark):
+    items = [(0, "今天天气很好我们去公园散步吧"), (1, "he said it's a well known fact that \"time flies\" when we all have fun"), (2, "วันนี้อากาศดีมากเราไปเดินเล่นกัน")]
+    texts = [
+        "昨天下雨了。今天天气很好，我们去公园散步吧！明天再说。",
+        "So he said it’s a well–known fact that “time\u00a0flies” when we all have fun…",
+        "เมื่อวานฝนตกวันนี้อากาศดีมากเราไปเดินเล่นกันพรุ่งนี้ค่อยว่ากัน",
+        "昨天下雨了。明天再说。",
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_leaks(documents, decontamination.as_items(benchmark)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_search_finds_what_full_scoring_finds(words):
     rng = random.Random(9)
     items = pd.DataFrame([(k, " ".join(rng.choices(words[:60], k=rng.randint(3, 12))), "") for k in range(400)], columns=["item_id", "question", "answer"])
