@@ -48,7 +48,8 @@ INLINE_TAGS = frozenset(
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|iframe|textarea|title|select|button|svg|object)\b.*?(?:</(?P=raw)\s*>|\Z)
+    |<svg(?=[\s/])(?:[^"'>]|"[^"]*"|'[^']*')*+(?<=/)>
+    |<(?P<raw>script|style|noscript|template|iframe|textarea|title|select|button|svg|object)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^"'>]|"[^"]*"|'[^']*')*+)>
     |</?[a-z][^>]*>
     |<[!?/][^>]*>""",

@@ -136,6 +136,10 @@ def test_main_text(spark):
     assert [got[k][0] for k in range(3)] == [f"own & {k}!" for k in range(3)]
 
 
+def test_tags_that_begin_like_others_or_close_themselves():
+    assert page_text.main_text("<p>a <svg-icon></svg-icon>b <svg width='1' />c <svg><path/>x</svg>d <title-bar>e</title-bar>") == "a b c d e"
+
+
 def test_runs_repeat_across_tasks_and_match_brute_force(spark, words):
     rng = random.Random(10)
     notices = [" ".join(rng.choices(words, k=k)) for k in (7, 8, 30)]
