@@ -11,16 +11,19 @@ short ones that begin at each of its tokens.
 
 What a page marks as its article is its own word even where pages quote each other, so it
 stays out of the comparison and is kept whole. And what is marked as a menu, advert, form
-or the like goes even where no second page of the host shows that it repeats.
+or the like goes even where no second page of the host shows that it repeats, unless the
+article lies inside.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -37,10 +40,14 @@ ARTICLE_TAGS = frozenset("article main".split())
 DROPPED_TAGS = frozenset("nav footer aside form dialog menu".split())
 #: Dropped outside of an article; inside, it holds the headline.
 PAGE_HEADER = "header"
-#: Words in class or id that mark what is not the article.
+#: Elements that hold the page or name a part of it, whatever their class or id.
+KEPT_TAGS = frozenset("html body h1 h2 h3 h4 h5 h6".split())
+#: Whole class names, ids and roles that mark what is not the article.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe "
+    "ad-banner ad-container ad-slot ad-wrapper comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav "
+    "main-navigation nav-menu newsletter-signup page-footer related-articles related-posts share-buttons site-footer site-nav social-links social-share".split()
 )
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
@@ -70,7 +77,7 @@ class Block:
 def _is_dropped(name: str, rest: str, inside_article: bool) -> bool:
     if name in DROPPED_TAGS or name == PAGE_HEADER and not inside_article:
         return True
-    return any(w in DROPPED_NAMES for value in _NAMES.findall(rest) for w in re.split(r"[^a-z]+", value.lower()))
+    return name not in KEPT_TAGS and any(w in DROPPED_NAMES for value in _NAMES.findall(rest) for w in value.strip("\"'").lower().split())
 
 
 def blocks_of(html: str | None) -> list[Block]:
@@ -78,14 +85,28 @@ def blocks_of(html: str | None) -> list[Block]:
     html = html if isinstance(html, str) else ""
     marks = [m for m in _MARKUP.finditer(html)]
     opened: dict[str, list[int]] = {}
+    articles: list[int] = []
     closed_by: dict[int, int] = {}
     for i, m in enumerate(marks):
         if m["name"]:
             name = m["name"].lower()
             if not m["close"]:
                 opened.setdefault(name, []).append(i)
+                if name in ARTICLE_TAGS and not _is_dropped(name, m["rest"], True):
+                    articles.append(i)
             elif opened.get(name):
                 closed_by[opened[name].pop()] = i
+    if "form" in opened:
+        ends = [0, *(m.end() for m in marks)]
+        written = list(accumulate(len(html[a : m.start()].strip()) for a, m in zip(ends, marks)))  # text ahead of each mark
+
+    def holds_page(i: int) -> bool:
+        """Whether an article lies in the element, or it is a form around most of the page's text."""
+        at = bisect_right(articles, i)
+        if at < len(articles) and articles[at] < closed_by[i]:
+            return True
+        return marks[i]["name"].lower() == "form" and 2 * (written[closed_by[i]] - written[i]) > written[-1]
+
     blocks = [Block("", "")]
     zones = [("", len(marks))]  # what encloses the current place, and the mark that ends it
     text: list[str] = []
@@ -105,7 +126,7 @@ def blocks_of(html: str | None) -> list[Block]:
         elif i == zones[-1][1]:
             zones.pop()
             next_block("/" + name)
-        elif i in closed_by and zones[-1][0] != "dropped" and _is_dropped(name, m["rest"], "article" in dict(zones)):
+        elif i in closed_by and zones[-1][0] != "dropped" and _is_dropped(name, m["rest"], "article" in dict(zones)) and not holds_page(i):
             zones.append(("dropped", closed_by[i]))
             next_block(name)
         elif i in closed_by and zones[-1][0] != "dropped" and name in ARTICLE_TAGS:

@@ -136,6 +136,13 @@ def test_main_text(spark):
     assert [got[k][0] for k in range(3)] == [f"own & {k}!" for k in range(3)]
 
 
+def test_elements_around_the_article_are_kept():
+    assert page_text.main_text("<body class='has-sidebar'><p>a b</p></body>") == "a b"
+    assert page_text.main_text("<form id='f'><nav>m</nav><div class='menu'><main>a b</main></div></form>") == "a b"
+    assert page_text.main_text("<form id='f'><nav>m</nav><p>a page in one form</p></form>") == "a page in one form"
+    assert page_text.main_text("<article><h2 id='related-work'>A</h2><p>b</p><div class='x related'>c</div></article><form>d</form>") == "A b"
+
+
 def test_tags_that_begin_like_others_or_close_themselves():
     assert page_text.main_text("<p>a <svg-icon></svg-icon>b <svg width='1' />c <svg><path/>x</svg>d <title-bar>e</title-bar>") == "a b c d e"
 
