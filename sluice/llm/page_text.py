@@ -2,9 +2,10 @@
 
 Menus, notices and footers come back on page after page of a host. Every task lays the words
 and tags of its pages end to end and sorts all suffixes; neighbours in that order that begin
-alike show which runs repeat. The tasks' sorted runs are then merged by Spark, so a run counts
-as repeated wherever the host's pages lie. Words that such runs cover are boilerplate; what is
-left of a block is the page's own.
+alike show which runs repeat. The tasks' counts are then added up by Spark, so a run counts
+as repeated wherever the host's pages lie. Words are boilerplate if a good share of the host's
+pages has the runs that cover them; what is left of a block is the page's own. An article
+stored under several addresses counts as one page.
 
 Suffixes are compared by their first few tokens only: a longer repeated run is covered by the
 short ones that begin at each of its tokens.
@@ -33,8 +34,13 @@ from pyspark.sql import functions as F
 from sluice.llm.words import SPACES, mix, shingles, split_words
 from sluice.tables import checkpoint_dir, ship_package
 
-#: Words and tags in a row that must repeat on another page, a power of two.
+#: Words and tags in a row that must repeat on other pages, a power of two.
 MIN_RUN = 8
+#: Pages of a host with different texts that must have a run, and their least share of all; two pages may quote each other.
+MIN_PAGES = 3
+MIN_SHARE = 0.2
+#: Rows up to which a table is sent to all tasks.
+SENT_ROWS = 500_000
 
 ARTICLE_TAGS = frozenset("article main".split())
 DROPPED_TAGS = frozenset("nav footer aside form dialog menu".split())
@@ -62,6 +68,8 @@ _MARKUP = re.compile(
     |<[!?/][^>]*>""",
     re.S | re.I | re.X,
 )
+#: Markup, scripts and blanks, for Spark's own expressions.
+_NO_TEXT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|noscript|template|svg)(?=[\s/>]).*?(?:</\1\s*>|\z)|<[^>]*>|\s+"
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
@@ -166,37 +174,61 @@ def _open_words(blocks: list[Block]) -> list[bool]:
 
 
 def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each run of a task's pages once, with the lowest and highest page that has it; and the runs in each page's open words."""
+    """Runs with the number of pages that have them, and the pages with each run in their open words.
+
+    A page whose text other pages have too (``content`` is set) is not counted but named by its content.
+    """
     for batch in batches:
         parsed = [blocks_of(html) for html in batch["html"]]
-        site, page = batch["site"].to_numpy(np.int64).view(np.uint64), batch["page"].to_numpy(np.int64)
+        site, page = batch["site"].to_numpy(np.int64), batch["page"].to_numpy(np.int64)
+        copied, content = batch["content"].notna().to_numpy(), batch["content"].fillna("0").to_numpy().astype(np.int64)
         for words in split_words([_outside(blocks) for blocks in parsed], SPACES):
             owner = words.texts()
-            tokens = mix(words.codes() ^ site[owner])  # the same word of another host is another token
+            tokens = mix(words.codes() ^ site.view(np.uint64)[owner])  # the same word of another host is another token
             order, begins = sorted_runs(tokens, words.bounds[owner - words.first + 1] - np.arange(len(owner)))
             if not len(order):
                 continue
-            run, pages = shingles(tokens, MIN_RUN).view(np.int64), page[owner[order]]
-            low, high = np.minimum.reduceat(pages, begins), np.maximum.reduceat(pages, begins)
-            yield pd.DataFrame({"run": run[order[begins]], "low": low, "high": high, "page": None, "repeats": None})
+            run = shingles(tokens, MIN_RUN).view(np.int64)[order]
+            group = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(order)))
+            pairs = np.unique(group * len(batch) + owner[order])  # each run of each page once
+            group, holder = pairs // len(batch), pairs % len(batch)
+            single = np.bincount(group[~copied[holder]], minlength=len(begins))
+            some = np.flatnonzero(single)
+            yield pd.DataFrame({"run": run[begins[some]], "site": site[owner[order[begins[some]]]], "n": single[some], "content": None, "pages": None})
+            some = copied[holder]
+            yield pd.DataFrame({"run": run[begins[group[some]]], "site": site[holder[some]], "n": 1, "content": content[holder[some]], "pages": None})
             open_words = np.cumsum([0, *(x for blocks in parsed[words.first : words.first + len(words.bounds) - 1] for x in _open_words(blocks))])
-            repeats = np.repeat(low < high, np.diff(begins, append=len(order)))
             some = open_words[order + MIN_RUN] > open_words[order]
-            yield pd.DataFrame({"run": run[order[some]], "low": None, "high": None, "page": pages[some], "repeats": repeats[some]})
+            run, pages = run[some], page[owner[order[some]]]
+            if len(run):  # a run that many pages of the task have is one row
+                begins = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+                yield pd.DataFrame({"run": run[begins], "site": None, "n": None, "content": None, "pages": np.split(pages, begins[1:])})
+
+
+def _sent(table: DataFrame) -> DataFrame:
+    """``table``, sent to all tasks of a join while it is small."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
 
 
 def repeated_runs(pages: DataFrame) -> DataFrame:
-    """``page`` and ``runs``: the runs in a page's open words that another page of its ``site`` has too.
+    """``page`` and ``runs``: the runs in a page's open words that enough pages of its ``site`` have.
 
-    ``pages`` holds ``page`` (a number per page), ``site`` and ``html``. A run that a task
-    meets on several pages needs no look at other tasks, so the merge gets a menu that all
-    pages share once per task. Written to the checkpoint folder.
+    ``pages`` holds ``page`` (a number per page), ``site`` and ``html``. Pages of a site with
+    the same text outside of markup count as one. Written to the checkpoint folder.
     """
     checkpoint_dir(pages.sparkSession)
-    found = pages.select("page", "site", "html").mapInPandas(_find_runs, "run long, low long, high long, page long, repeats boolean").checkpoint()
-    shared = found.groupBy("run").agg((F.min("low") < F.max("high")).alias("_shared")).where("_shared").select("run")
-    near, far = found.where("repeats").select("page", "run"), found.where("not repeats").select("page", "run").join(shared, "run").select("page", "run")
-    return near.union(far).groupBy("page").agg(F.collect_set("run").alias("runs"))
+    text = F.regexp_replace(F.coalesce("html", F.lit("")), _NO_TEXT, "")
+    texts = pages.select("page", "site", F.xxhash64("site", text).alias("content")).checkpoint()
+    contents = texts.groupBy("site", "content").agg((F.min("page") < F.max("page")).alias("several"), F.count(F.lit(1)).alias("rows")).checkpoint()
+    copied = texts.join(_sent(contents.where("several or rows > 1").select("content")), "content").select(F.col("page").alias("_page"), F.col("content").cast("string")).distinct()
+    marked = pages.select("page", "site", "html").join(_sent(copied.checkpoint()), F.col("page") == F.col("_page"), "left")
+    found = marked.select("page", "site", "html", "content").mapInPandas(_find_runs, "run long, site long, n long, content long, pages array<long>").checkpoint()
+    counted = found.where("n is not null").groupBy("run", "content").agg(
+        F.first("site").alias("site"), F.when(F.col("content").isNull(), F.sum("n")).otherwise(1).alias("n")
+    ).groupBy("run").agg(F.first("site").alias("site"), F.sum("n").alias("n")).where(F.col("n") >= MIN_PAGES)
+    sites = contents.groupBy(F.col("site").alias("_site")).agg((F.count(F.lit(1)) * MIN_SHARE).alias("_least")).where(F.col("_least") > MIN_PAGES)
+    shared = counted.join(_sent(sites), F.col("site") == F.col("_site"), "left").where(F.col("n") >= F.coalesce("_least", F.lit(0.0))).select("run")
+    return found.where("pages is not null").select("run", "pages").join(shared, "run").select("run", F.explode("pages").alias("page")).groupBy("page").agg(F.collect_set("run").alias("runs"))
 
 
 def _own_words(covered: np.ndarray, run: int = MIN_RUN) -> np.ndarray:

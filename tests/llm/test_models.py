@@ -147,6 +147,19 @@ def test_tags_that_begin_like_others_or_close_themselves():
     assert page_text.main_text("<p>a <svg-icon></svg-icon>b <svg width='1' />c <svg><path/>x</svg>d <title-bar>e</title-bar>") == "a b c d e"
 
 
+def test_copied_articles_and_quotes_stay(spark, words):
+    rng = random.Random(11)
+    menu, quote = (" ".join(rng.sample(words, 12)) for _ in range(2))
+    texts = [" ".join(rng.choices(words, k=30)) for _ in range(6)]
+    texts[0] += " " + quote
+    texts[1] = quote + " " + texts[1]
+    addresses = [*range(6), 5, 5, 5]  # the last article is stored under four
+    rows = [(i, f"http://h.example/{i}", f"<div>{menu}</div><p id='p{i}'>{texts[k]}</p>") for i, k in enumerate(addresses)]
+    pages = spark.createDataFrame([*rows, rows[4], rows[4]], "page_id long, url string, html string").repartition(7)
+    got = {(r.page_id, r.text) for r in page_text.extract_texts(pages).collect()}
+    assert got == {(i, texts[k]) for i, k in enumerate(addresses)}
+
+
 def test_runs_repeat_across_tasks_and_match_brute_force(spark, words):
     rng = random.Random(10)
     notices = [" ".join(rng.choices(words, k=k)) for k in (7, 8, 30)]
