@@ -12,8 +12,9 @@ The first part is the scaled forward recursion over the text from end to end. Th
 needs every rare word's corpus count; (text, word) pairs are joined with the counts, so
 neither texts nor the vocabulary are held in one place.
 
-Baum-Welch first runs a few rounds on a small sample, then over all training texts: every
-task returns its expected counts and Spark adds them up.
+Baum-Welch first runs a few rounds on a small sample, which give a starting point, then over
+all training texts until their probability settles: every task returns its expected counts
+and Spark adds them up.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ CLASS_BYTES = 3
 #: Texts of the first rounds, about; those only find a starting point.
 STARTING_TEXTS = 1_000
 STARTING_ROUNDS = 8
-#: Rounds over all training texts.
-ROUNDS = 1
+#: Rounds over all training texts end when one adds less than this share to their log probability.
+SETTLED = 1e-3
 #: Weight, in tokens, of the corpus-wide distribution in each state's.
 SMOOTHING = 50.0
 #: Tokens whose recursion runs at once.
@@ -133,14 +134,15 @@ def _forward(model: Model, texts: list[np.ndarray]):
 
 
 def _expected(shared):
-    """Baum-Welch's expected counts of a task, one row per symbol, start (-1) and state left (-2 - state)."""
+    """Baum-Welch's expected counts of a task, one row per symbol, start (-1) and state left (-2 - state), and the texts' log10 probability."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model: Model = shared.value
         states = len(model.start)
-        emits, moves, start = np.zeros_like(model.emits), np.zeros((states, states)), np.zeros(states)
+        emits, moves, start, total = np.zeros_like(model.emits), np.zeros((states, states)), np.zeros(states), np.zeros(states)
         for _, _, texts in _groups(batches, model):
-            bounds, symbol, forward, scale, _ = _forward(model, texts)
+            bounds, symbol, forward, scale, scores = _forward(model, texts)
+            total[0] += scores.sum()
             arriving = model.emits[symbol] / scale[:, None]  # becomes emission times backward value
             backward = np.ones_like(forward)
             width = np.diff(bounds)
@@ -155,14 +157,14 @@ def _expected(shared):
             for k in range(states):
                 emits[:, k] += np.bincount(symbol, seen[:, k], len(emits))
         used = np.flatnonzero(emits.any(axis=1))
-        rows = np.vstack([emits[used], start[None], moves])
-        yield pd.DataFrame(rows, columns=[f"s{k}" for k in range(states)]).assign(symbol=[*used, -1, *(-2 - np.arange(states))])
+        rows = np.vstack([emits[used], start[None], moves, total[None]])
+        yield pd.DataFrame(rows, columns=[f"s{k}" for k in range(states)]).assign(symbol=[*used, -1, *(-2 - np.arange(states + 1))])
 
     return count
 
 
-def _round(texts: DataFrame, model: Model) -> Model:
-    """One round of Baum-Welch over all ``texts``."""
+def _round(texts: DataFrame, model: Model) -> tuple[Model, float]:
+    """One round of Baum-Welch over all ``texts``, and their log10 probability before it."""
     states = len(model.start)
     shared = texts.sparkSession.sparkContext.broadcast(model)
     columns = [f"s{k}" for k in range(states)]
@@ -179,7 +181,8 @@ def _round(texts: DataFrame, model: Model) -> Model:
     start = found.loc[-1].to_numpy() + 0.01
     moves = found.loc[[-2 - k for k in range(states)]].to_numpy() + 0.01
     emits += SMOOTHING * _overall(model)[:, None]
-    return Model(**{**vars(model), "start": start / start.sum(), "moves": moves / moves.sum(axis=1, keepdims=True), "emits": emits / emits.sum(axis=0)})
+    better = Model(**{**vars(model), "start": start / start.sum(), "moves": moves / moves.sum(axis=1, keepdims=True), "emits": emits / emits.sum(axis=0)})
+    return better, float(found.loc[-2 - states, "s0"])
 
 
 def _overall(model: Model) -> np.ndarray:
@@ -209,7 +212,7 @@ def _frequent_words(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.coalesce(level >= F.lit(lowest), F.lit(False)) | (F.col("word") == END))
 
 
-def fit(texts: DataFrame, counts: DataFrame, states: int = STATES, frequent: int = FREQUENT_WORDS, classes: int = CLASSES, rounds: int = ROUNDS) -> Model:
+def fit(texts: DataFrame, counts: DataFrame, states: int = STATES, frequent: int = FREQUENT_WORDS, classes: int = CLASSES, settled: float = SETTLED) -> Model:
     """Train on the ``text`` column of ``texts``, whose words ``counts`` holds."""
     top = _frequent_words(counts, frequent).toPandas().sort_values("word")
     by_class = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().set_index("kind")
@@ -230,9 +233,11 @@ def fit(texts: DataFrame, counts: DataFrame, states: int = STATES, frequent: int
         if sample.isEmpty():
             sample = texts
         for _ in range(STARTING_ROUNDS):
-            model = _round(sample, model)
-        for _ in range(rounds):
-            model = _round(texts, model)
+            model, _ = _round(sample, model)
+        before, now = -np.inf, -np.finfo(float).max
+        while now - before > settled * abs(now):
+            before = now
+            model, now = _round(texts, model)
     return model
 
 

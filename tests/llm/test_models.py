@@ -57,6 +57,17 @@ def test_forward_recursion_sums_over_all_paths():
         assert math.isclose(value, math.log10(total), rel_tol=1e-9)
 
 
+def test_training_settles_on_all_texts(spark, words):
+    rng = random.Random(13)
+    halves = words[:200], words[200:]
+    # Every text stays within one half of the words, which takes several rounds to learn.
+    texts = spark.createDataFrame([(" ".join(rng.choices(halves[i % 2], k=12)),) for i in range(6_000)], "text string").repartition(4).cache()
+    model = hidden_markov.fit(texts, hidden_markov.count_words(texts))
+    better, now = hidden_markov._round(texts, model)
+    _, after = hidden_markov._round(texts, better)
+    assert after - now <= hidden_markov.SETTLED * abs(now)
+
+
 def test_text_scores(documents, odd_texts):
     def tokens(text):
         return [*(text or "").encode().lower().split(), None]
