@@ -23,15 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.sampling import about
 from sluice.tables import ship_package
 
 #: Length of the vectors.
 DIMENSIONS = 2048
 #: Letter vectors in the codebook, a power of two. Latin letters have one each, others share the rest; 0 parts words.
 LETTERS = 128
-#: Labelled texts the prototypes are bundled from, about; picked by the hash of their id.
-TRAINING_ROWS = 20_000
 #: Characters worked on at once; a longer text is worked on alone.
 CHUNK = 1 << 21
 
@@ -91,16 +88,16 @@ def _letter_vectors() -> np.ndarray:
     return np.random.default_rng(11).choice(np.array([-1, 1], np.float32), (LETTERS, DIMENSIONS))
 
 
-def fit_profiles(texts: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
-    """A prototype of unit length per language of ``texts`` (``doc_id, text, lang``).
+def fit_profiles(texts: DataFrame) -> dict[str, np.ndarray]:
+    """A prototype of unit length per language of ``texts`` (``text, lang``).
 
-    About ``rows`` labelled texts are bundled. What all languages share is taken off, so
-    cosines compare what sets them apart. Rows with a null language are skipped.
+    Every labelled text is bundled, so a rare language is learned from all it has. What all languages
+    share is taken off, so cosines compare what sets them apart. Rows with a null language are
+    skipped.
     """
     ship_package(texts.sparkSession)
-    labelled = texts.where(F.col("lang").isNotNull())
     counts = (
-        labelled.where(about(rows, labelled.count(), "doc_id"))
+        texts.where(F.col("lang").isNotNull())
         .select("lang", "text")
         .mapInPandas(_counts, "lang string, triple int, n long")
         .groupBy("lang", "triple")

@@ -43,6 +43,13 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    rare = [(f"r{chr(97 + k)}", f"{chr(97 + k)}x{chr(97 + k)} " * 5) for k in range(26)]
+    texts = spark.range(60_000).selectExpr("id AS doc_id", "'kalo miru tane' AS text", "'aa' AS lang")
+    texts = texts.union(spark.createDataFrame([(60_000 + i, text, lang) for i, (lang, text) in enumerate(rare)], texts.schema))
+    assert set(language.fit_profiles(texts)) == {"aa", *(lang for lang, _ in rare)}
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(2)
     start, moves, emits = rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 5, 3).T
