@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from comparing import as_multiset
 from sluice.plans import banks
 from sluice.sources.html_tables import bank_rows
 

@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from comparing import as_multiset
 from sluice.plans.orders import clean_orders
 from sluice.plans.users import provider_counts, user_records
 from sluice.sources.packed import distinct_messages

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from comparing import as_multiset
 from sluice.__main__ import main
 from sluice.plans import users
 from sluice.sources.responses import land_user_records

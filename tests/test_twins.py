@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import as_multiset, duckdb_views
+from comparing import as_multiset, duckdb_views
 from sluice.plans import orders, records, users
 from sluice.plans.orders_sql import ORDER_SQL
 from sluice.plans.users_sql import USER_SQL
