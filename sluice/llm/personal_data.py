@@ -35,6 +35,8 @@ WINDOW, STRIDE = 96, 48
 WINDOWS_AT_ONCE = 1024
 #: Windows that the tagger is trained on, at most: so many per kind, and as many without a span.
 WINDOWS_PER_KIND = 300
+#: Shares of each kind's windows that are narrowed down apart from each other.
+SHARES = 64
 
 # Runs are possessive and begin where no shorter match could, so long runs are read once.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -166,8 +168,11 @@ def fit_tagger(texts: DataFrame, per_kind: int = WINDOWS_PER_KIND, passes: int =
     """
     ship_package(texts.sparkSession)
     examples = texts.select("text").where("text is not null").mapInPandas(_examples, "kind int, text string, start int, end int")
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("text", "start", "end"), "text", "start")
-    picked = examples.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_kind)
+    order = ["hash", "text", "start"]
+    picked = examples.withColumn("hash", F.xxhash64("text", "start", "end"))
+    # The first of every share, then the first of these: no task gets what all others picked.
+    for groups in (["kind", F.pmod("hash", F.lit(SHARES))], ["kind"]):
+        picked = picked.withColumn("n", F.row_number().over(Window.partitionBy(*groups).orderBy(*order))).where(F.col("n") <= per_kind)
     trained = picked.repartition(1).sortWithinPartitions("kind", "n").mapInPandas(lambda batches: _train(batches, passes), "weights binary").first()
     return pickle.loads(trained["weights"]) if trained else None
 
