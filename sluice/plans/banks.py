@@ -19,7 +19,7 @@ from sluice.operators.columns import exclude_values
 from sluice.operators.report import render_html_pages, stripes, with_style
 from sluice.operators.row_index import with_row_index
 from sluice.sinks import write_html_pages
-from sluice.sources.html_tables import bank_rows, extract_html_tables
+from sluice.sources.html_tables import bank_rows, extract_html_tables, html_table_grids
 from sluice.tables import read_table
 
 # States left out of the report.
@@ -127,6 +127,10 @@ def extract_html_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_html_tables(_pages(spark, tables_dir))
 
 
+def html_table_grids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return html_table_grids(_pages(spark, tables_dir))
+
+
 def bank_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rows(spark, tables_dir)
 

@@ -203,7 +203,7 @@ def test_bodies_with_text_behind_their_value_are_invalid(spark):
 
 
 def test_odd_markup_does_not_fail_a_page():
-    page = "<![x[ <table><tr><th>a</th></tr><tr><td colspan=1200>1</td></tr></table>"
+    page = "<![x[ <table><tr><th>a</th></tr><tr><td colspan=900>1</td></tr></table>"
     assert parse_tables("<p>" + page.replace("<![x[", "<![x[>"))[0][0] == ["a"]
-    assert len(parse_tables(page.replace("<![x[", ""))[0][1][0]) == 1200
+    assert len(parse_tables(page.replace("<![x[", ""))[0][1][0]) == 900
     parse_tables(page)
