@@ -46,6 +46,7 @@ from sluice.sources.delimited import (
     split_fields,
     verdict,
 )
+from sluice.sources.multiline import read_multiline
 from sluice.tables import read_table
 
 CLEAN_COLUMNS = (
@@ -534,6 +535,10 @@ def read_delimited_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_delimited(_lines(spark, tables_dir).select("line_id", "line"))
 
 
+def multiline_order_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_multiline(read_table(spark, tables_dir, "order_lines"))
+
+
 def skip_bad_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skip_bad_lines(_lines(spark, tables_dir).select("line_id", "line"))
 

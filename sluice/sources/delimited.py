@@ -3,8 +3,9 @@
 A line is split inside the JVM (a plain one-character split, or a quote-aware regular
 expression for lines holding a double quote), so the scan stays a narrow stage and
 files stay splittable: a record is one line. A field that begins with a double quote
-runs to its closing quote: tabs inside it do not split, the enclosing quotes are
-removed and a doubled quote stands for one.
+runs to its closing quote: tabs inside it do not split, the two quotes are removed and a
+doubled quote stands for one. Text behind the closing quote belongs to the field too.
+Records that run over several lines are read by ``sluice.sources.multiline``.
 
 Line verdicts:
 
@@ -60,7 +61,19 @@ def _escaped(sep: str) -> str:
 
 def _field_regex(sep: str) -> str:
     s = _escaped(sep)
-    return f"{s}({_QUOTED}(?={s}|\\z)|[^{s}]*)"
+    return f"{s}({_QUOTED}[^{s}]*+|[^{s}]*+)"
+
+
+def ends_open(line: Column, sep: str = "\t") -> Column:
+    """Whether a line ends inside a quoted field: some fields, then a quote that nothing closes."""
+    s = _escaped(sep)
+    return line.rlike(f'^(?:(?:{_QUOTED}[^{s}]*+|(?!")[^{s}]*+){s})*+"[^"]*+(?:""[^"]*+)*+\\z')
+
+
+def _unquoted(field: Column) -> Column:
+    quoted = F.regexp_extract(field, f"^{_QUOTED}", 0)
+    inside = F.replace(F.substring(quoted, 2, F.length(quoted) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted != "", F.concat(inside, F.substring(field, F.length(quoted) + 1, F.length(field)))).otherwise(field)
 
 
 def split_fields(line: Column, sep: str = "\t") -> Column:
@@ -70,15 +83,8 @@ def split_fields(line: Column, sep: str = "\t") -> Column:
     holding a quote pay for the quote-aware regular expression.
     """
     quoted = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_regex(sep)), 1)
-    unquoted = F.transform(
-        quoted,
-        lambda x: F.when(
-            x.rlike(f"^{_QUOTED}\\z"),
-            F.replace(F.substring(x, 2, F.length(x) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(x),
-    )
     plain = F.split(line, _escaped(sep), -1)
-    return F.when(line.contains('"'), unquoted).otherwise(plain)
+    return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)
 
 
 def field_count(line: Column, sep: str = "\t") -> Column:
