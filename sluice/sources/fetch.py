@@ -55,20 +55,26 @@ def normalize_url(url: str | None, schemes: tuple[str, ...] = ALLOWED_SCHEMES) -
     return urllib.parse.urlunsplit((scheme, *parts[1:]))
 
 
-def http_fetcher(timeout: float = 10.0) -> Fetcher:
-    """A fetcher over ``urllib``: GET with a timeout; bodies are read whole."""
+#: Bytes of a body that are read at most by default.
+MOST_BYTES = 64 << 20
+
+
+def http_fetcher(timeout: float = 10.0, most_bytes: int = MOST_BYTES) -> Fetcher:
+    """A fetcher over ``urllib``: GET with a timeout. An answer longer than ``most_bytes`` is an error without a body."""
 
     def fetch(url: str) -> FetchResult:
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
-                data = resp.read()
+                data = resp.read(most_bytes + 1)
                 status = getattr(resp, "status", None)
+                if len(data) > most_bytes:
+                    return FetchResult(status, None, f"body over {most_bytes} bytes")
                 charset = resp.headers.get_content_charset() if resp.headers else None
                 return FetchResult(status, data.decode(charset or "utf-8", errors="replace"), None)
         except urllib.error.HTTPError as e:
             body = None
             try:
-                body = e.read().decode("utf-8", errors="replace")
+                body = e.read(most_bytes).decode("utf-8", errors="replace")
             except Exception:
                 body = None
             return FetchResult(e.code, body, f"HTTP {e.code}")

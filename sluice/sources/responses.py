@@ -55,6 +55,7 @@ LOCATION_FIELDS = (
     *(UserField(part, f"$.location.{part}", "string") for part in ("street", "city", "state")),
     UserField("zip", "$.location.zip", "bigint"),
 )
+CELL = UserField("cell", "$.cell", "string")
 
 
 def _is_single_json_value(body: Column) -> Column:
@@ -64,17 +65,40 @@ def _is_single_json_value(body: Column) -> Column:
     return F.json_object_keys(wrapped) == F.array(F.lit("value"), F.lit("~end~"))
 
 
+def _without_repeats(fields: Sequence[UserField]) -> str:
+    """The type of an element that keeps the user's ``fields``, each nested object once."""
+    tree: dict = {}
+    for f in fields:
+        *above, leaf = f.path.split(".")[1:]
+        at = tree
+        for name in above:
+            at = at.setdefault(name, {})
+        at[leaf] = None
+
+    def ddl(node: dict | None) -> str:
+        return "variant" if node is None else "struct<" + ",".join(f"`{k}`:{ddl(v)}" for k, v in node.items()) + ">"
+
+    return f"user {ddl(tree)}"
+
+
 def _results(body: Column) -> Column:
     """The elements of ``results``, however long their texts are.
 
     An object that repeats a key cannot be held as a VARIANT. Only in bodies with such an
-    object each element is parsed for itself, so that its neighbours are kept.
+    object each element is parsed for itself, and only of the element that holds it the
+    declared fields are read instead. There the last value of a repeated key counts.
     """
+    long = {"maxStringLen": str(2**31 - 1)}
 
     def elements(type: str) -> Column:
-        return F.from_json(body, f"results array<{type}>", {"maxStringLen": str(2**31 - 1)})["results"]
+        return F.from_json(body, f"results array<{type}>", long)["results"]
+
+    declared = _without_repeats([*USER_FIELDS, *NAME_FIELDS, *LOCATION_FIELDS, CELL])
+
+    def element(text: Column) -> Column:
+        return F.coalesce(F.try_parse_json(text), F.try_parse_json(F.to_json(F.from_json(text, declared, long))))
 
-    return F.coalesce(elements("variant"), F.transform(elements("string"), F.try_parse_json))
+    return F.coalesce(elements("variant"), F.transform(elements("string"), element))
 
 
 def with_outcome(responses: DataFrame, body_col: str = "body") -> DataFrame:

@@ -84,7 +84,19 @@ def test_long_bodies_and_repeated_keys_are_read(spark):
     twice = '{"results":[{"user":{"username":"a","username":"b"}},{"user":{"username":"c"}}]}'
     responses = spark.createDataFrame([(1, 200, long), (2, 200, twice)], "response_id long, status int, body string")
     assert {(r.response_id, r.outcome, r.n_records) for r in classify_responses(responses).collect()} == {(1, "ok", 1), (2, "ok", 2)}
-    assert {(1, "u"), (2, "c")} <= {(r.response_id, r.username) for r in land_user_records(responses).collect()}
+    assert {(1, "u"), (2, "b"), (2, "c")} == {(r.response_id, r.username) for r in land_user_records(responses).collect()}
+
+
+def test_a_user_that_repeats_a_key_keeps_its_other_fields(spark):
+    # Made-up records: a repeated key in the user, in a nested object and beside the user.
+    user = '{"username":"a","phone":"1","phone":"2","registered":5,"dob":"6","cell":"7","name":{"last":"L"},"location":{"city":"x","city":"y","zip":12}}'
+    elements = [f'{{"user":{user}}}', '{"seed":1,"seed":2,"user":{"username":"b"}}', '{"user":null,"user":null}', '{"user":3,"seed":1,"seed":1}']
+    responses = spark.createDataFrame([(1, 200, '{"results":[' + ",".join(elements) + "]}")], "response_id long, status int, body string")
+    rows = sorted(land_user_records(responses).collect(), key=lambda r: r.pos)
+    assert [(r.pos, r.username) for r in rows] == [(0, "a"), (1, "b")]
+    assert (rows[0].phone, rows[0].registered, rows[0].dob, rows[0]["last"], rows[0].city) == ("2", 5, None, "L", "y")
+    nested = read_user_objects(responses).where("pos = 0").first()
+    assert (nested.cell, nested.location.zip, nested.location.city, nested.name.last, nested.name.first) == ("7", 12, "y", "L", None)
 
 
 def order_line(**fields):
