@@ -3,9 +3,9 @@
 Menus, notices and footers come back on page after page of a host. Every task lays the words
 and tags of its pages end to end and sorts all suffixes; neighbours in that order that begin
 alike show which runs repeat. The tasks' counts are then added up by Spark, so a run counts
-as repeated wherever the host's pages lie. Words are boilerplate if a good share of the host's
-pages has the runs that cover them; what is left of a block is the page's own. An article
-stored under several addresses counts as one page.
+as repeated wherever the host's pages lie. A block that runs of a few other pages cover as a
+whole is boilerplate. Of a block with words of its own, only those go that a good share of the
+host's pages has, so a quote stays. An article stored under several addresses counts as one page.
 
 Suffixes are compared by their first few tokens only: a longer repeated run is covered by the
 short ones that begin at each of its tokens.
@@ -35,8 +35,9 @@ from sluice.llm.words import SPACES, mix, shingles, split_words
 from sluice.tables import checkpoint_dir, ship_package
 
 #: Words and tags in a row that must repeat on other pages, a power of two.
-MIN_RUN = 8
-#: Pages of a host with different texts that must have a run, and their least share of all; two pages may quote each other.
+MIN_RUN = 4
+#: Pages of a host with different texts that must have a run, as two may quote each other, and
+#: the least share of all pages that takes a run out of a block with words of its own.
 MIN_PAGES = 3
 MIN_SHARE = 0.2
 #: Rows up to which a table is sent to all tasks.
@@ -211,7 +212,7 @@ def _sent(table: DataFrame) -> DataFrame:
 
 
 def repeated_runs(pages: DataFrame) -> DataFrame:
-    """``page`` and ``runs``: the runs in a page's open words that enough pages of its ``site`` have.
+    """``page``, ``runs`` and ``common``: the runs in a page's open words that other pages of its ``site`` have, and those that a good share has.
 
     ``pages`` holds ``page`` (a number per page), ``site`` and ``html``. Pages of a site with
     the same text outside of markup count as one. Written to the checkpoint folder.
@@ -227,14 +228,20 @@ def repeated_runs(pages: DataFrame) -> DataFrame:
         F.first("site").alias("site"), F.when(F.col("content").isNull(), F.sum("n")).otherwise(1).alias("n")
     ).groupBy("run").agg(F.first("site").alias("site"), F.sum("n").alias("n")).where(F.col("n") >= MIN_PAGES)
     sites = contents.groupBy(F.col("site").alias("_site")).agg((F.count(F.lit(1)) * MIN_SHARE).alias("_least")).where(F.col("_least") > MIN_PAGES)
-    shared = counted.join(_sent(sites), F.col("site") == F.col("_site"), "left").where(F.col("n") >= F.coalesce("_least", F.lit(0.0))).select("run")
-    return found.where("pages is not null").select("run", "pages").join(shared, "run").select("run", F.explode("pages").alias("page")).groupBy("page").agg(F.collect_set("run").alias("runs"))
+    often = F.col("n") >= F.coalesce("_least", F.lit(0.0))
+    shared = counted.join(_sent(sites), F.col("site") == F.col("_site"), "left").select("run", F.when(often, F.col("run")).alias("common"))
+    held = found.where("pages is not null").select("run", "pages").join(shared, "run").select("run", "common", F.explode("pages").alias("page"))
+    return held.groupBy("page").agg(F.collect_set("run").alias("runs"), F.collect_set("common").alias("common"))
 
 
-def _own_words(covered: np.ndarray, run: int = MIN_RUN) -> np.ndarray:
-    """Which words of a block stay: a block that has words of its own loses only whole runs, not a shared word or two."""
-    if covered.all():
-        return ~covered
+def _own_words(repeated: np.ndarray, covered: np.ndarray, run: int = MIN_RUN) -> np.ndarray:
+    """Which words of a block stay.
+
+    A block that other pages have as a whole goes. One with words of its own loses only what
+    a good share of the pages has, and only whole runs of it, not a shared word or two.
+    """
+    if repeated.all():
+        return ~repeated
     edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8)))
     own = np.ones(len(covered), bool)
     for begin, end in edges.reshape(-1, 2):
@@ -253,10 +260,10 @@ def _covered(blocks: list[Block], site: int, runs: np.ndarray) -> np.ndarray:
     return np.cumsum(edges)[: len(tokens)] > 0
 
 
-def main_text(html: str | None, site: int = 0, runs: np.ndarray | None = None) -> str:
-    """A page's main text, given the ``runs`` that its ``site`` repeats."""
+def main_text(html: str | None, site: int = 0, runs: np.ndarray | None = None, common: np.ndarray | None = None) -> str:
+    """A page's main text, given the ``runs`` that its ``site`` repeats and the ``common`` ones among them."""
     blocks = blocks_of(html)
-    covered = None if runs is None else _covered(blocks, site, runs)
+    covered = None if runs is None else [_covered(blocks, site, x) for x in (runs, runs if common is None else common)]
     kept, at = [], 0
     for block in blocks:
         words = block.words
@@ -265,7 +272,7 @@ def main_text(html: str | None, site: int = 0, runs: np.ndarray | None = None) -
             if block.zone == "dropped":
                 continue
             if covered is not None:
-                words = [w for w, own in zip(words, _own_words(covered[begin:at])) if own]
+                words = [w for w, own in zip(words, _own_words(*(x[begin:at] for x in covered))) if own]
         kept += words
     return " ".join(kept)
 
@@ -280,14 +287,14 @@ def extract_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [main_text(*row) for row in zip(batch["html"], batch["site"], batch["runs"])]
+            texts = [main_text(*row) for row in zip(batch["html"], batch["site"], batch["runs"], batch["common"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     rows = pages.select("page_id", "url", "html", F.xxhash64(host).alias("site"), F.xxhash64("page_id", "url", "html").alias("page"))
     runs = repeated_runs(rows.where(host != "")).withColumnRenamed("page", "_page")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(runs, F.col("page") == F.col("_page"), "left").select("page_id", "url", "html", "site", "runs").mapInPandas(
+    return rows.join(runs, F.col("page") == F.col("_page"), "left").select("page_id", "url", "html", "site", "runs", "common").mapInPandas(
         extract, f"page_id {kind}, url string, text string, n_chars long"
     )
 
