@@ -2,7 +2,8 @@
 
 The tokenizers here never merge across a single space between words, so a text's ids are
 those of its words in turn. Words repeat far more often than texts do; a task keeps the
-ids of those it has met. Texts with other white space next to a space are encoded whole.
+ids of those it has met. Texts with other white space next to a space, or with the text of
+a marker such as the end of a document, are encoded whole; a marker has an id of its own.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        markers = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self._marked = re.compile("|".join(markers)).search if markers else lambda text: None
         self._whole = lambda text: _packed(tokenizer.encode(text, add_special_tokens=False).ids)
         self._first = _Words(self._whole, "")
         self._later = _Words(self._whole, " ") if keeps_spaces else self._first
@@ -66,6 +68,8 @@ class Encoder:
         """The text's ids, four bytes each; none for a null text."""
         if not isinstance(text, str) or not text:
             return b""
+        if self._marked(text):
+            return self._whole(text)
         if not self._keeps_spaces:
             return self._whole(text) if _LONE_CONTROL.search(text) else b"".join(map(self._first.__getitem__, text.split()))
         if _RUN.search(text):

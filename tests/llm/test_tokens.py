@@ -14,7 +14,6 @@ from sluice.llm import packing, resharding, token_store
 
 def encoded(path, texts, end):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end], "<u4") for t in texts]
 
 
