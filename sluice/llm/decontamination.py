@@ -8,6 +8,7 @@ A passage is first bounded: per item, the weights of the item's rarer words that
 passage has, plus all its common words' weights, is the most it can score. Passages that
 could reach the threshold are searched with block-max WAND, and every item found must
 still share the question's word shingles and, where it has an answer, the answer's words.
+Numbers are words, so an exercise is not found in one with other numbers.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.words import NOT_LETTERS, part_letters, shingles, split_words
-from sluice.tables import ship_package
+from sluice.llm.naming import unused_name
+from sluice.llm.words import NOT_LETTERS_OR_DIGITS, part_letters, shingles, split_words
+from sluice.tables import checkpoint_dir, ship_package
 
 #: The usual BM25 constants: saturation of repeated words and weight of an item's length.
 K1, B = 1.2, 0.75
@@ -35,6 +37,8 @@ MIN_OVERLAP = 0.8
 BLOCK = 64
 #: Items indexed at once; a larger benchmark is searched in several passes.
 ITEMS_AT_ONCE = 50_000
+#: Words an item needs to have a document dropped for it; shorter ones are common phrases.
+LEAST_WORDS = 8
 
 
 def _encoded(texts: Iterable[str | None]) -> list[bytes]:
@@ -42,7 +46,7 @@ def _encoded(texts: Iterable[str | None]) -> list[bytes]:
 
 
 def _word_codes(texts: list[str | None]) -> list[np.ndarray]:
-    return [c for w in split_words(_encoded(texts), NOT_LETTERS) for c in np.split(w.codes(), w.bounds[1:-1])]
+    return [c for w in split_words(_encoded(texts), NOT_LETTERS_OR_DIGITS) for c in np.split(w.codes(), w.bounds[1:-1])]
 
 
 @dataclass
@@ -67,8 +71,26 @@ class Index:
         return self.items[own].tolist(), weights.tolist(), np.maximum.reduceat(weights, np.arange(0, len(weights), BLOCK)).tolist()
 
 
-def build_index(items: pd.DataFrame, min_score: float = MIN_SCORE) -> Index | None:
-    """Index ``item_id, question, answer`` rows; None if no item has a word."""
+@dataclass
+class Spread:
+    """In how many items each word of a benchmark occurs, the number of items, and their mean and largest length."""
+
+    terms: np.ndarray
+    items: np.ndarray
+    total: int
+    mean_length: float
+    longest: int
+
+
+def _item_words(items: pd.DataFrame) -> list[np.ndarray]:
+    return [np.concatenate(x) for x in zip(_word_codes(list(items["question"])), _word_codes(list(items["answer"])))]
+
+
+def build_index(items: pd.DataFrame, min_score: float = MIN_SCORE, spread: Spread | None = None) -> Index | None:
+    """Index ``item_id, question, answer`` rows; None if no item has a word.
+
+    ``spread`` describes the whole benchmark where ``items`` are a part of it.
+    """
     questions, answers = _word_codes(list(items["question"])), _word_codes(list(items["answer"]))
     kept = [i for i in range(len(items)) if len(questions[i]) or len(answers[i])]
     if not kept:
@@ -79,20 +101,23 @@ def build_index(items: pd.DataFrame, min_score: float = MIN_SCORE) -> Index | No
     terms, term = np.unique(np.concatenate(words), return_inverse=True)
     pairs, counts = np.unique(term.astype(np.int64) * len(words) + np.repeat(np.arange(len(words)), lengths), return_counts=True)
     term, item = pairs // len(words), pairs % len(words)
-    spread = np.bincount(term)
-    rarity = np.log1p((len(words) - spread + 0.5) / (spread + 0.5))[term]
-    weight = rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+    own = np.bincount(term)
+    if spread is None:
+        spread = Spread(terms, own, len(words), lengths.mean(), int(lengths.max()))
+    held = spread.items[np.searchsorted(spread.terms, terms)]
+    rarity = np.log1p((spread.total - held + 0.5) / (held + 0.5))[term]
+    weight = rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[item] / spread.mean_length))
     weight /= np.bincount(item, weight)[item]
     # An item's most common words are left out of the bound while they weigh under half the threshold.
-    order = np.lexsort((-spread[term], item))
+    order = np.lexsort((-held[term], item))
     running = np.cumsum(weight[order])
     starts = np.searchsorted(item[order], np.arange(len(words)))
     within = running - (running[starts] - weight[order][starts])[item[order]]
     rare = np.empty(len(pairs), bool)
     rare[order] = within >= min_score / 2
     return Index(
-        [items["item_id"].iloc[i] for i in kept], questions, answers, terms, np.append(0, np.cumsum(spread)), item, weight, rare,
-        np.bincount(item, np.where(rare, 0.0, weight), len(words)), int(lengths.max()),
+        [items["item_id"].iloc[i] for i in kept], questions, answers, terms, np.append(0, np.cumsum(own)), item, weight, rare,
+        np.bincount(item, np.where(rare, 0.0, weight), len(words)), spread.longest,
     )
 
 
@@ -140,13 +165,13 @@ def search(index: Index, terms: np.ndarray, min_score: float = MIN_SCORE) -> lis
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> float:
-    return float(np.isin(part, whole).mean()) if len(part) else 1.0
+    return float(np.isin(part, whole).mean()) if len(part) else float("nan")
 
 
 def _matches(index: Index, texts: pd.Series, min_score: float, min_overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
     """(text position, item, score, question overlap, answer overlap), the best passage of each."""
     step = index.longest
-    for words in split_words(_encoded(texts), NOT_LETTERS):
+    for words in split_words(_encoded(texts), NOT_LETTERS_OR_DIGITS):
         codes = words.codes()
         at = np.minimum(np.searchsorted(index.terms, codes), len(index.terms) - 1)
         hits = np.flatnonzero(index.terms[at] == codes)
@@ -171,26 +196,58 @@ def _matches(index: Index, texts: pd.Series, min_score: float, min_overlap: floa
             for item, score in search(index, term[slice(*np.searchsorted(passage, [p, p + 1]))], min_score):
                 question, answer = index.questions[item], index.answers[item]
                 overlaps = _share(shingles(question, SHINGLE_WORDS), runs if len(question) >= SHINGLE_WORDS else shingles(here, len(question))), _share(answer, here)
-                if min(overlaps) >= min_overlap:
+                if not any(share < min_overlap for share in overlaps):
                     best[i, item] = max(best.get((i, item), (0.0, 0.0, 0.0)), (score, *overlaps))
         yield from ((words.first + i, item, *found) for (i, item), found in best.items())
 
 
-def find_leaks(documents: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+def _spread(items: DataFrame) -> DataFrame:
+    """``term, items, words, longest``: how many items have each word; the row without a term has the number, words and largest length of all."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = [w for w in _item_words(batch) if len(w)]
+            terms, held = np.unique(np.concatenate([np.unique(w) for w in words] or [np.empty(0, np.uint64)]), return_counts=True)
+            yield pd.DataFrame({"term": terms.view(np.int64), "items": held, "words": 0, "longest": 0})
+            yield pd.DataFrame({"term": [None], "items": [len(words)], "words": [sum(map(len, words))], "longest": [max(map(len, words), default=0)]})
+
+    counts = items.mapInPandas(count, "term long, items long, words long, longest long").groupBy("term")
+    return counts.agg(F.sum("items").alias("items"), F.sum("words").alias("words"), F.max("longest").alias("longest"))
+
+
+def _indexes(items: DataFrame, min_score: float, at_once: int) -> Iterator[Index | None]:
+    """Indexes of at most about ``at_once`` items each; a word weighs the same in all of them."""
+    items = items.select("item_id", "question", "answer")
+    parts = max(1, -(-items.count() // at_once))
+    if parts == 1:
+        yield build_index(items.toPandas(), min_score)
+        return
+    checkpoint_dir(items.sparkSession)
+    spread = _spread(items).checkpoint()
+    total = spread.where("term is null").first()
+    for k in range(parts):
+        part = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == k)
+        own = _spread(part).where("term is not null").select("term")
+        known = spread.join(own, "term").select("term", "items").toPandas()
+        terms = known["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(terms)
+        yield build_index(part.toPandas(), min_score, Spread(terms[order], known["items"].to_numpy()[order], total["items"], total["words"] / max(total["items"], 1), total["longest"]))
+
+
+def find_leaks(documents: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP, at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """``doc_id, item_id, score, question_overlap, answer_overlap`` of benchmark items in texts.
 
-    ``items`` holds ``item_id, question, answer``; a null part counts as empty and asks for
-    no overlap, items without any word are skipped. Case and everything but letters are
-    ignored. Null texts match nothing; repeated rows are reported each for itself.
+    ``items`` holds ``item_id, question, answer``. Case and everything but letters and digits
+    are ignored. A null part counts as empty; a part without words is not looked for, and its
+    overlap is null. Items without any word are skipped. Null texts match nothing; repeated
+    rows are reported each for itself.
     """
     spark = documents.sparkSession
     ship_package(spark)
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, score double, question_overlap double, answer_overlap double"
-    passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
     result = None
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(passes)) == k)
-        shared = spark.sparkContext.broadcast(build_index(part.select("item_id", "question", "answer").toPandas(), min_score))
+    for index in _indexes(items, min_score, at_once):
+        shared = spark.sparkContext.broadcast(index)
 
         def leaks(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -208,14 +265,22 @@ def as_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns.
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of ``least_words`` words or more, with all their columns.
 
     An id stands for one document: rows that repeat it stay or go together. Rows without an
     id stay.
     """
-    leaked = find_leaks(documents, as_items(benchmark)).select(F.col("doc_id").alias("_leaked")).distinct()
-    return documents.join(leaked.hint("shuffle_hash"), documents["doc_id"] == F.col("_leaked"), "left_anti")
+    ship_package(documents.sparkSession)
+
+    @F.pandas_udf("long")
+    def length(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(w) for w in _word_codes(list(texts))], dtype="int64")
+
+    telling = benchmark.where(length("text") >= least_words)
+    name = unused_name(documents, "leaked")
+    leaked = find_leaks(documents, as_items(telling)).select(F.col("doc_id").alias(name)).distinct()
+    return documents.join(leaked.hint("shuffle_hash"), documents["doc_id"] == F.col(name), "left_anti")
 
 
 def leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

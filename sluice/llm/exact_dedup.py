@@ -15,6 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.naming import unused_name
 from sluice.tables import checkpoint_dir
 
 #: Characters at the start of a text that the first hash covers.
@@ -79,11 +80,12 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     the text of the kept row stay, and so do rows without an id in a group that has none.
     """
     repeated = repeated_texts(documents)
+    hash_, dropped_id = unused_name(documents, "hash"), unused_name(documents, "dropped")
     groups = duplicate_groups(repeated).withColumnRenamed("text_sha256", "_hash")
-    dropped = repeated.join(groups, F.col("text_sha256") == F.col("_hash")).where("not doc_id <=> keep_id").select(F.col("doc_id").alias("_dropped"), "_hash")
+    dropped = repeated.join(groups, F.col("text_sha256") == F.col("_hash")).where("not doc_id <=> keep_id").select(F.col("doc_id").alias(dropped_id), F.col("_hash").alias(hash_))
     # Not an equality, which would make the hash a join key and have every text hashed.
-    copied = full_hash(documents["text"]).startswith(F.col("_hash"))
-    return documents.join(dropped.hint("shuffle_hash"), documents["doc_id"].eqNullSafe(F.col("_dropped")) & copied, "left_anti")
+    copied = full_hash(documents["text"]).startswith(F.col(hash_))
+    return documents.join(dropped.hint("shuffle_hash"), documents["doc_id"].eqNullSafe(F.col(dropped_id)) & copied, "left_anti")
 
 
 def duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.naming import unused_name
 from sluice.llm.sampling import about
 from sluice.llm.words import SPACES, split_words
 from sluice.operators.graph import linked_components
@@ -277,8 +278,9 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max
     id stay.
     """
     found = near_duplicates(documents, shingle, max_bits)
-    dropped = found.where("doc_id > component_id").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped.hint("shuffle_hash"), documents["doc_id"] == F.col("_dropped"), "left_anti")
+    name = unused_name(documents, "dropped")
+    dropped = found.where("doc_id > component_id").select(F.col("doc_id").alias(name))
+    return documents.join(dropped.hint("shuffle_hash"), documents["doc_id"] == F.col(name), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from unicodedata import category
+from unicodedata import category, decimal
 
 import numpy as np
 
@@ -26,6 +26,9 @@ SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Bytes that part words when everything but letters does (bytes over 127 belong to letters).
 NOT_LETTERS = ~((np.arange(256) >= 128) | np.isin(np.arange(256), [*range(65, 91), *range(97, 123)]))
 
+#: The same when digits belong to words too.
+NOT_LETTERS_OR_DIGITS = NOT_LETTERS & ~np.isin(np.arange(256), range(48, 58))
+
 #: First and last characters of scripts that put no blanks between words: Thai and Lao, Burmese,
 #: Khmer, Chinese and Japanese with their half-width forms and rare characters.
 UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3041, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF))
@@ -37,7 +40,9 @@ class _Parted(dict):
     def __missing__(self, point: int) -> str:
         char = chr(point)
         kind = category(char)
-        if point < 128 or kind[0] in "LM":
+        if kind == "Nd":
+            found = str(decimal(char))
+        elif point < 128 or kind[0] in "LM":
             found = f" {char} " if any(a <= point <= b for a, b in UNSPACED) else char
         else:  # soft hyphens and the like are invisible inside words, but a zero width space parts them
             found = "" if kind == "Cf" and point != 0x200B else " "
@@ -49,9 +54,9 @@ _parted = _Parted()
 
 
 def part_letters(text: str) -> str:
-    """``text`` with blanks for non-ASCII signs, digits and spaces, and around characters of scripts without blanks.
+    """``text`` with blanks for non-ASCII signs and spaces and around characters of scripts without blanks, and with ASCII digits.
 
-    Split by ``NOT_LETTERS`` afterwards, copies that differ in the kind of quotes, dashes or
+    Split by ``NOT_LETTERS_OR_DIGITS`` afterwards, copies that differ in the kind of quotes, dashes or
     spaces have the same words, and a Chinese sentence has a word per character.
     """
     if text.isascii() or all(_parted[ord(c)] == c for c in set(text)):

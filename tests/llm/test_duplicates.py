@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from sluice.llm import exact_dedup, simhash
+from sluice.llm.decontamination import drop_leaks
 from sluice.operators.graph import linked_components
 
 
@@ -98,6 +99,16 @@ def test_span_hashes_match_the_reference_hash():
     assert got.tolist() == [xxhash.xxh64_intdigest(t, 42) for t in texts]
 
 
+def test_columns_named_like_those_of_the_joins_stay(spark):
+    names = ["hash", "_hash", "dropped", "_dropped", "leaked", "_leaked", "text_sha256"]
+    table = spark.createDataFrame([(i, text, *names) for i, text in enumerate(["a b c", "A b c", "d"])], ["doc_id", "text", *names])
+    benchmark = spark.createDataFrame([(0, "nothing of all this is in any of the texts")], "item_id long, text string")
+    for kept, want in ((exact_dedup.drop_exact_duplicates(table), {1, 2}), (simhash.drop_near_duplicates(table), {0, 2}), (drop_leaks(table, benchmark), {0, 1, 2})):
+        rows = kept.collect()
+        assert {r.doc_id for r in rows} == want and kept.columns == table.columns
+        assert all(list(r)[2:] == names for r in rows)
+
+
 def test_empty_tables(nothing):
     assert exact_dedup.mark_duplicates(nothing).count() == exact_dedup.drop_exact_duplicates(nothing).count() == 0
     assert simhash.near_duplicates(nothing).count() == simhash.drop_near_duplicates(nothing).count() == 0

@@ -130,6 +130,37 @@ def test_benchmark_items_are_found_in_any_script_and_type(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_numbers_tell_items_apart(spark):
+    # Made-up exercises that differ in their numbers alone.
+    items = [(0, "What is 17 times 23 plus 4?", "395"), (1, "12 + 7 = 19", None), (2, "Name the largest planet of all", "?!")]
+    texts = ["What is 17 times 23 plus 4? 395", "What is 88 times 12 plus 9? 1065", "What is 17 times 23 plus 4? 396", "so 12 + 7 = 19.", "so 13 + 7 = 20", "name the largest planet of all"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.answer_overlap for r in decontamination.find_leaks(documents, spark.createDataFrame(items, "item_id long, question string, answer string")).collect()}
+    assert found == {(0, 0): 1.0, (3, 1): None, (5, 2): None}
+
+
+def test_short_items_are_found_but_drop_nothing(spark):
+    documents = spark.createDataFrame([(1, "oh yes of course"), (2, "one two three four five six seven eight")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "yes"), (1, "one two three four five six seven eight"), (2, None)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(documents, decontamination.as_items(benchmark)).collect()} == {1, 2}
+    assert [r.doc_id for r in decontamination.drop_leaks(documents, benchmark).collect()] == [1]
+
+
+def test_an_index_in_parts_finds_the_same(spark, words):
+    rng = random.Random(14)
+    items = [(k, " ".join(rng.choices(words[:80], k=rng.randint(3, 30))), rng.choice([None, "", rng.choice(words)])) for k in range(200)]
+    items += [(200, None, None), (201, "...", "")]
+    texts = [" ".join([*rng.choices(words[:80], k=40), *rng.choice(items[:200])[1].split()[rng.randint(0, 2) :], *rng.choices(words, k=9)]) for _ in range(150)]
+    documents, benchmark = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, question string, answer string")
+
+    def found(at_once):
+        rows = decontamination.find_leaks(documents, benchmark, min_overlap=0.3, at_once=at_once).collect()
+        return sorted((r.doc_id, r.item_id, round(r.score, 9), r.question_overlap, r.answer_overlap or -1.0) for r in rows)
+
+    assert len(found(1000)) > 100
+    assert found(30) == found(1000)
+
+
 def test_search_finds_what_full_scoring_finds(words):
     rng = random.Random(9)
     items = pd.DataFrame([(k, " ".join(rng.choices(words[:60], k=rng.randint(3, 12))), "") for k in range(400)], columns=["item_id", "question", "answer"])
@@ -178,8 +209,22 @@ def test_copied_articles_and_quotes_stay(spark, words):
     assert got == {(i, texts[k]) for i, k in enumerate(addresses)}
 
 
+def test_repeated_blocks_go_without_any_markup(spark, words):
+    """Made-up pages of one host: notices that only a few pages have go, and a sentence that articles share stays."""
+    rng = random.Random(15)
+    notices = [" ".join(rng.sample(words, 9)) for _ in range(12)]
+    shared = " ".join(rng.sample(words, 10))
+    rows, articles = [], {}
+    for k in range(60):
+        articles[k] = " ".join([*rng.choices(words, k=25), *([shared] if k % 12 == 0 else []), *rng.choices(words, k=25)])
+        blocks = [notices[k % 12], articles[k], notices[(k + 5) % 12]]
+        rows.append((k, "http://h.example/" + str(k), "".join(f"<div>{b}</div>" for b in blocks)))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(9)
+    assert {r.page_id: r.text for r in page_text.extract_texts(pages).collect()} == articles
+
+
 def test_runs_repeat_across_tasks_and_match_brute_force(spark, words):
-    rng = random.Random(10)
+    rng, size = random.Random(10), page_text.MIN_RUN
     notices = [" ".join(rng.choices(words, k=k)) for k in (7, 8, 30)]
     rows = []
     for k in range(24):
@@ -192,13 +237,13 @@ def test_runs_repeat_across_tasks_and_match_brute_force(spark, words):
 
     def runs(row):
         t = tokens(row[2])
-        return {(row[1][7], *t[i : i + 8]) for i in range(len(t) - 7)}
+        return {(row[1][7], *t[i : i + size]) for i in range(len(t) - size + 1)}
 
     seen = collections.Counter(r for row in rows for r in runs(row))
     got = {r.page_id: r.text for r in page_text.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(25)).collect()}
     for page, url, html in rows:
         t = [x for x in tokens(html.replace("</p><p>", "</p> <p>"))]
-        lost = {j for i in range(len(t) - 7) if seen[(url[7], *t[i : i + 8])] > 1 for j in range(i, i + 8)}
+        lost = {j for i in range(len(t) - size + 1) if seen[(url[7], *t[i : i + size])] > 1 for j in range(i, i + size)}
         assert got[page].split() == [x for j, x in enumerate(t) if j not in lost and x[0] != "<"]
 
 
