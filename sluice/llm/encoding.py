@@ -57,8 +57,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        markers = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-        self._marked = re.compile("|".join(markers)).search if markers else lambda text: None
+        self._markers = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._whole = lambda text: _packed(tokenizer.encode(text, add_special_tokens=False).ids)
         self._first = _Words(self._whole, "")
         self._later = _Words(self._whole, " ") if keeps_spaces else self._first
@@ -68,7 +67,7 @@ class Encoder:
         """The text's ids, four bytes each; none for a null text."""
         if not isinstance(text, str) or not text:
             return b""
-        if self._marked(text):
+        if any(marker in text for marker in self._markers):
             return self._whole(text)
         if not self._keeps_spaces:
             return self._whole(text) if _LONE_CONTROL.search(text) else b"".join(map(self._first.__getitem__, text.split()))
