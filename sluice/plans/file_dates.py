@@ -37,14 +37,14 @@ def file_date_order(lines: DataFrame) -> DataFrame:
     A departure date that allows two counts for the one that its spelled-out copy confirms.
     Where neither side leads, the month is first.
     """
-    named = parse_date_text(F.col(f"{WRITTEN_OUT}_text"), _NAMED)
-
-    def readings(c: str, confirmed: Column) -> Column:
-        month, day = (parse_date_text(F.col(f"{c}_text"), _SLASHES[order]) for order in (MONTH_FIRST, DAY_FIRST))
-        return F.struct(month.alias("month"), day.alias("day"), confirmed.alias("named"))
-
-    dates = F.array(readings(DEPARTURE, named), readings(RETURN, F.lit(None).cast("string")))
-    each = _fields(lines).select("source_file", F.inline(dates))
+    texts = F.array(
+        F.struct(F.col(f"{DEPARTURE}_text").alias("text"), F.col(f"{WRITTEN_OUT}_text").alias("copy")),
+        F.struct(F.col(f"{RETURN}_text").alias("text"), F.lit(None).cast("string").alias("copy")),
+    )
+    # Dates repeat a lot, so each spelling is read once per file.
+    each = _fields(lines).select("source_file", F.inline(texts)).groupBy("source_file", "text", "copy").agg(F.count(F.lit(1)).alias("n"))
+    month, day = (parse_date_text(F.col("text"), _SLASHES[order]) for order in (MONTH_FIRST, DAY_FIRST))
+    each = each.select("source_file", "n", month.alias("month"), day.alias("day"), parse_date_text(F.col("copy"), _NAMED).alias("named"))
     month, day, named = F.col("month"), F.col("day"), F.col("named")
     two = month != day
     verdict = (
@@ -54,8 +54,8 @@ def file_date_order(lines: DataFrame) -> DataFrame:
         .when(two & (named == day), DAY_FIRST)
         .when(two, "open")
     )
-    found = each.select("source_file", verdict.alias("v")).groupBy("source_file").agg(
-        *[F.count(F.when(F.col("v") == v, 1)).alias(name) for v, name in ((MONTH_FIRST, "month_first"), (DAY_FIRST, "day_first"), ("open", "open_dates"))]
+    found = each.select("source_file", "n", verdict.alias("v")).groupBy("source_file").agg(
+        *[F.sum(F.when(F.col("v") == v, F.col("n")).otherwise(0)).alias(name) for v, name in ((MONTH_FIRST, "month_first"), (DAY_FIRST, "day_first"), ("open", "open_dates"))]
     )
     return found.withColumn("date_order", F.when(F.col("day_first") > F.col("month_first"), DAY_FIRST).otherwise(MONTH_FIRST))
 
