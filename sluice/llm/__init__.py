@@ -13,4 +13,7 @@ tables_dir)`` function that applies it to the tables of a folder:
 - ``page_text``: main text of web pages without repeated boilerplate.
 - ``token_store``: token ids in binary shards with keyed access.
 - ``language``: language identification with hyperdimensional profiles.
+- ``prefix_trie``: which conversations begin alike, and what sharing would save.
+- ``personal_data``: addresses, card and phone numbers by patterns and a tagger.
+- ``filter_audit``: what filters remove in every order.
 """
