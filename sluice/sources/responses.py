@@ -81,7 +81,7 @@ def _without_repeats(fields: Sequence[UserField]) -> str:
     return f"user {ddl(tree)}"
 
 
-def _results(body: Column) -> Column:
+def parsed_results(body: Column) -> Column:
     """The elements of ``results``, however long their texts are.
 
     An object that repeats a key cannot be held as a VARIANT. Only in bodies with such an
@@ -104,7 +104,7 @@ def _results(body: Column) -> Column:
 def with_outcome(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``outcome``, ``n_records`` and ``_results`` (ARRAY<VARIANT>, null unless usable)."""
     body = F.col(body_col)
-    parsed = responses.withColumn("_valid", _is_single_json_value(body)).withColumn("_results", _results(body))
+    parsed = responses.withColumn("_valid", _is_single_json_value(body)).withColumn("_results", parsed_results(body))
     outcome = (
         F.when(body.isNull(), MISSING)
         .when(~F.coalesce(F.col("_valid"), F.lit(False)), INVALID)
