@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from sluice.tables import checkpoint_dir, ship_package, staging_path
 
 SHARDS = 16
+#: Ranges of ids, at about 200 bytes each, that are sent to all tasks at most; more are joined by a shuffle.
+MOST_SENT = 200_000
 
 
 def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int], costs: np.ndarray | None = None) -> np.ndarray:
@@ -138,10 +140,11 @@ def rewrite_shards(documents: DataFrame, plan: DataFrame, path: str) -> DataFram
     ranges = ranges.withColumn("_leaves", F.max(F.col("old") != F.col("shard")).over(Window.partitionBy("file"))).checkpoint()
     paths = documents.select(F.col("_metadata.file_path").alias("_path")).distinct()
     paths = paths.select("_path", (F.row_number().over(Window.orderBy("_path")) - 1).cast("long").alias("file"))
+    small = ranges.count() <= MOST_SENT
     ranges = paths.join(ranges, "file").select("_path", "_low", "_high", "_leaves", F.col("shard").alias("_shard"))
+    ranges = F.broadcast(ranges) if small else ranges
     fits = (F.col("_here") == F.col("_path")) & (F.coalesce(F.col("doc_id"), F.col("_low"), F.lit(0)) >= F.coalesce("_low", F.lit(0)))
     fits &= F.coalesce(F.col("doc_id"), F.col("_low"), F.lit(0)) <= F.coalesce("_high", F.lit(0))
-    # The ranges are as many as the files and transfers; Spark sends them to the rows while they are small.
     dealt = documents.select("*", F.col("_metadata.file_path").alias("_here")).join(ranges, fits)
     columns = [F.col(c) for c in documents.columns]
     dealt.where("_leaves").select(*columns, F.col("_shard").alias("shard")).write.partitionBy("shard").parquet(path)
