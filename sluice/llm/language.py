@@ -7,8 +7,8 @@ are those of all training texts of a language; a text gets the language whose pr
 has the largest cosine with it.
 
 Bundling is linear, so the product of a text's vector with a prototype is the sum of its
-triples' products. Those are worked out once per language for all triples of the letter
-codebook, which turns scoring a text into one table lookup per letter and language. The
+triples' products. A worker works those out once for each triple that it meets, which turns
+scoring a text into one table lookup per letter and language. The
 length of a text's vector follows from its triple counts, since the vectors of different
 triples are nearly orthogonal; it scales the cosines and never changes their order.
 """
@@ -118,11 +118,28 @@ def fit_profiles(texts: DataFrame) -> dict[str, np.ndarray]:
     return {lang: (v - shared) / np.linalg.norm(v - shared) for lang, v in sorted(bundles.items())}
 
 
-def _products(prototype: np.ndarray) -> np.ndarray:
-    """The product of a prototype with the bound vector of every triple of the codebook."""
-    letters = _letter_vectors()
-    first, second = np.roll(letters, 2, axis=1) * prototype.astype(np.float32), np.roll(letters, 1, axis=1)
-    return np.concatenate([((second * a) @ letters.T).ravel() for a in first])
+class _Products:
+    """Products of prototypes with the bound vectors of triples, worked out when a triple is first met."""
+
+    def __init__(self, prototypes: np.ndarray) -> None:
+        self.prototypes = prototypes.astype(np.float32)
+        letters = _letter_vectors()
+        self.letters = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1), letters
+        self.row = np.full(LETTERS**3, -1, np.int32)
+        self.table = np.empty((0, len(prototypes)), np.float32)
+
+    def __call__(self, triples: np.ndarray) -> np.ndarray:
+        """One row per triple and one column per prototype."""
+        met = np.unique(triples[self.row[triples] < 0])
+        if len(met):
+            self.row[met] = len(self.table) + np.arange(len(met))
+            first, second, third = self.letters
+            parts = [self.table]
+            for at in range(0, len(met), 4096):
+                t = met[at : at + 4096]
+                parts.append((first[t // LETTERS**2] * second[t // LETTERS % LETTERS] * third[t % LETTERS]) @ self.prototypes.T)
+            self.table = np.concatenate(parts)
+        return self.table[self.row[triples]]
 
 
 def identify(spark: SparkSession, profiles: dict[str, np.ndarray]):
@@ -134,14 +151,15 @@ def identify(spark: SparkSession, profiles: dict[str, np.ndarray]):
     """
     ship_package(spark)
     names = sorted(profiles)
-    shared = spark.sparkContext.broadcast(np.stack([_products(profiles[x]) for x in names], axis=1) if names else None)
+    shared = spark.sparkContext.broadcast(np.stack([profiles[x] for x in names]) if names else None)
 
     @F.pandas_udf("lang string, score double")
     def answer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        products_of = _Products(shared.value) if names else None
         for texts in batches:
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             for first, bounds, triples in _triples(texts) if names else ():
-                products = shared.value[triples]
+                products = products_of(triples)
                 for i in range(len(bounds) - 1):
                     own = slice(bounds[i], bounds[i + 1])
                     if not triples[own].any():
