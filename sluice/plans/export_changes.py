@@ -48,6 +48,15 @@ def differing_ranges(lines: DataFrame, pairs: DataFrame, ranges: int = RANGES) -
     return left.where(" or ".join(f"{s} <> 0" for s in names)).select("source_file", "previous_file", "range")
 
 
+def _in_ranges(rows: DataFrame, listed: DataFrame, files: list[str], ranges: int) -> DataFrame:
+    """Rows whose ``files`` and range are ``listed``. The rows stay where they are: the list is
+    sent to them, with 64 ranges as the bits of one number."""
+    bit = F.expr("shiftleft(1L, cast(range % 64 as int))")
+    words = listed.groupBy(*files, F.expr("range div 64").alias("_word")).agg(F.bit_or(bit).alias("_bits")).checkpoint()
+    placed = rows.withColumn("_range", _range(ranges)).withColumn("_word", F.expr("_range div 64"))
+    return placed.join(F.broadcast(words), [*files, "_word"]).where(F.getbit("_bits", F.expr("cast(_range % 64 as int)")) == 1).select(*rows.columns)
+
+
 def export_differences(lines: DataFrame, pairs: DataFrame | None = None, ranges: int = RANGES) -> DataFrame:
     """One row per pair of files and line whose copies differ: ``source_file, previous_file,
     line, change, copies``.
@@ -61,12 +70,13 @@ def export_differences(lines: DataFrame, pairs: DataFrame | None = None, ranges:
     pairs = (neighbours(lines) if pairs is None else pairs).checkpoint()
     lines = lines.where(~is_blank(F.col("line")))
     differing = differing_ranges(lines, pairs, ranges).checkpoint()
-    touched = differing.select(F.explode(F.array("source_file", "previous_file")).alias("source_file"), "range").distinct()
+    touched = differing.select(F.explode(F.array("source_file", "previous_file")).alias("source_file"), "range")
     # Equal lines are counted within their file first, so a line repeated very often is one row per task.
-    counted = lines.join(touched, (lines["source_file"] == touched["source_file"]) & (_range(ranges) == touched["range"]), "left_semi")
-    counted = counted.groupBy("source_file", "line").agg(F.count(F.lit(1)).alias("n"))
+    counted = _in_ranges(lines, touched, ["source_file"], ranges).groupBy("source_file", "line").agg(F.count(F.lit(1)).alias("n"))
+    # From here on all copies of a text are in one place, and the rows of every pair are made there.
+    told = _signed(counted.repartition("line"), F.broadcast(pairs))
     # A range of a file can differ from one neighbour and equal the other.
-    told = _signed(counted.withColumn("range", _range(ranges)), pairs).join(differing, ["source_file", "previous_file", "range"], "left_semi")
+    told = _in_ranges(told, differing, ["source_file", "previous_file"], ranges)
     more = told.groupBy("source_file", "previous_file", "line").agg(F.sum(F.col("n") * F.col("sign")).alias("more")).where("more <> 0")
     return more.select("source_file", "previous_file", "line", F.when(F.col("more") > 0, "added").otherwise("removed").alias("change"), F.abs("more").alias("copies"))
 

@@ -34,6 +34,13 @@ def test_only_ranges_that_differ_are_compared(spark):
     assert [tuple(r) for r in export_differences(table, pairs).collect()] == [("b", "a", "one more", "added", 1)]
 
 
+def test_texts_are_moved_only_to_be_counted(spark, capsys):
+    export_differences(spark.createDataFrame([("a", "x"), ("b", "y")], LINES)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+    assert sum("Exchange hashpartitioning" in step for step in plan.splitlines()) == 2
+
+
 def test_files_given_by_the_caller(spark):
     table = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", "x"), ("c", "x")], LINES)
     pairs = spark.createDataFrame([("c", "a"), ("a", "b"), ("b", "missing")], "source_file string, previous_file string")
