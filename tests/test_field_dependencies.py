@@ -34,5 +34,13 @@ def test_strengths_equal_exact_counts(spark):
     assert got[0, 6][1] == got[6, 0][1] == 1.0 and got[5, 1][1] == pytest.approx(1.0, rel=0.02) and got[1, 5][1] < 0.05
 
 
+def test_few_values_are_counted_exactly_and_many_closely(spark):
+    # Made-up lines: 5000 values of field 5, each with one of 50 values of field 1.
+    lines = spark.range(20_000).selectExpr("id as line_id", r"concat('\t', 'c', id % 50, '\t\t\t\t', 'k', id % 5000, repeat('\t', 23)) as line")
+    got = {sketch: {(r.determinant, r.dependent): (r.both_present, r.strength) for r in field_dependencies(lines, sketch).collect()} for sketch in (14, 11)}
+    assert got[14] == {(1, 5): (20_000, 0.01), (5, 1): (20_000, 1.0)}
+    assert got[11][1, 5] == (20_000, pytest.approx(0.01, rel=0.1)) and got[11][5, 1] == (20_000, pytest.approx(1.0, rel=0.1))
+
+
 def test_no_lines_no_dependencies(spark):
     assert field_dependencies(spark.createDataFrame([], "line_id long, line string")).count() == 0
